@@ -9,11 +9,18 @@ read back.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from recibo.operators import reports
+from recibo import schemas
+from recibo.operators import cells, cleaning, extract, merge, model, quality, reports
+from recibo.sources import documents
 from recibo.sources.tables import read_dataset_table
 
+# Batch time stamped by jobs run from this catalog, so reruns give equal rows.
+DEFAULT_BATCH_TIME = datetime(2026, 2, 1)
+
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_dataset_table(spark, root, n) for n in names]
@@ -64,3 +71,216 @@ def approx_monthly_receipts(spark: SparkSession, root: str) -> DataFrame:
 def average_per_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Receipt total per line, ordered by issue time."""
     return reports.average_per_purchase(*_tables(spark, root, "shopping", "nfe_information"))
+
+
+# --- requests ------------------------------------------------------------------
+
+def fetch_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each pasted key or URL validated, with its key and the URL to fetch."""
+    return cells.fetch_requests(read_dataset_table(spark, root, "access_requests"))
+
+
+def resolve_access_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Each pasted value's 44-digit key, or why it has none."""
+    return cells.resolve_access_keys(read_dataset_table(spark, root, "access_requests"))
+
+
+def build_lookup_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The URL to fetch for each resolvable request."""
+    return cells.build_lookup_urls(read_dataset_table(spark, root, "access_requests"))
+
+
+# --- cell parsers over landed raw rows -------------------------------------------
+
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    return read_dataset_table(spark, root, "raw_receipt_rows")
+
+
+def split_description_code(spark: SparkSession, root: str) -> DataFrame:
+    return cells.split_description_code(_raw(spark, root))
+
+
+def parse_quantity(spark: SparkSession, root: str) -> DataFrame:
+    return cells.parse_quantity(_raw(spark, root))
+
+
+def parse_unit(spark: SparkSession, root: str) -> DataFrame:
+    return cells.parse_unit(_raw(spark, root))
+
+
+def parse_item_price(spark: SparkSession, root: str) -> DataFrame:
+    return cells.parse_item_price(_raw(spark, root))
+
+
+def parse_currency(spark: SparkSession, root: str) -> DataFrame:
+    return cells.parse_currency(_raw(spark, root))
+
+
+def digits_only(spark: SparkSession, root: str) -> DataFrame:
+    return cells.digits_only(_raw(spark, root))
+
+
+def normalize_labels(spark: SparkSession, root: str) -> DataFrame:
+    return cells.normalize_labels(_raw(spark, root))
+
+
+def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    return cells.parse_timestamps(_raw(spark, root))
+
+
+def raw_file_name(spark: SparkSession, root: str) -> DataFrame:
+    return cells.raw_file_name(_raw(spark, root))
+
+
+def ascii_upper(spark: SparkSession, root: str) -> DataFrame:
+    return cells.ascii_upper_names(read_dataset_table(spark, root, "cleaned_headers"))
+
+
+# --- hash ids ---------------------------------------------------------------------
+
+def product_uid(spark: SparkSession, root: str) -> DataFrame:
+    return cells.product_uids(read_dataset_table(spark, root, "cleaned_items"))
+
+
+def item_uid(spark: SparkSession, root: str) -> DataFrame:
+    return cells.item_uids(read_dataset_table(spark, root, "cleaned_items"))
+
+
+def row_hash(spark: SparkSession, root: str) -> DataFrame:
+    return cells.store_row_hash(read_dataset_table(spark, root, "market"))
+
+
+# --- per-file cleaning ------------------------------------------------------------------
+
+def lookup_label(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw file, the first issue-date and key values."""
+    return cleaning.lookup_label(_raw(spark, root))
+
+
+def pivot_header(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw file, its 16 header values as text."""
+    return cleaning.pivot_header(cleaning.latest_landing(_raw(spark, root)))
+
+
+def filter_valid_files(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.filter_valid_files(_raw(spark, root))
+
+
+def filter_valid_items(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.filter_valid_items(_raw(spark, root))
+
+
+def filter_valid_headers(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.filter_valid_headers(_raw(spark, root))
+
+
+def index_items(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.index_items(_raw(spark, root))
+
+
+def stamp_audit(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Valid item lines stamped with a fixed batch time."""
+    return cleaning.stamp_audit(cleaning.filter_valid_items(_raw(spark, root)), batch_time).select(
+        "source_file", "row_pos", "created_at", "updated_at"
+    )
+
+
+def new_files_only(spark: SparkSession, root: str) -> DataFrame:
+    """Landed receipt files not yet in the cleaned lines table."""
+    return cleaning.new_files_only(_raw(spark, root), read_dataset_table(spark, root, "cleaned_items"))
+
+
+# --- model ----------------------------------------------------------------------------------
+
+def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned headers reduced to one row per store tax id."""
+    return model.latest_header_per_store(read_dataset_table(spark, root, "cleaned_headers")).select(
+        "cnpj", "nome", "uf", "data_emissao", "source_file"
+    )
+
+
+def category_lookup_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return model.category_lookup_dedup(read_dataset_table(spark, root, "category_lookup"))
+
+
+def distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    return model.distinct_products(read_dataset_table(spark, root, "cleaned_items"))
+
+
+def count_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return model.count_duplicate_keys(read_dataset_table(spark, root, "shopping"), "uid")
+
+
+def extract_xml_products(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_xml_products(read_dataset_table(spark, root, "invoice_xml"))
+
+
+def select_barcodes(spark: SparkSession, root: str) -> DataFrame:
+    return model.select_barcodes(extract_xml_products(spark, root))
+
+
+def latest_barcode(spark: SparkSession, root: str) -> DataFrame:
+    return model.latest_barcode(select_barcodes(spark, root))
+
+
+def join_categories(spark: SparkSession, root: str) -> DataFrame:
+    return model.join_categories(*_tables(spark, root, "products", "category_lookup"))
+
+
+def join_barcodes(spark: SparkSession, root: str) -> DataFrame:
+    return model.join_barcodes(read_dataset_table(spark, root, "products"), latest_barcode(spark, root))
+
+
+def backfill_barcodes(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Products with barcodes from invoice XML set where missing or different."""
+    barcodes = model.barcode_map(read_dataset_table(spark, root, "invoice_xml"), batch_time)
+    out = model.backfill_barcodes(read_dataset_table(spark, root, "products"), barcodes, batch_time)
+    return out.select("uid", "codigo", "ean", "updated_at", "changed")
+
+
+# --- page extraction ---------------------------------------------------------------------------
+
+def _page_parts(spark: SparkSession, root: str) -> DataFrame:
+    return documents.page_parts(read_dataset_table(spark, root, "receipt_pages"))
+
+
+def extract_item_rows(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_item_rows(_page_parts(spark, root))
+
+
+def extract_header_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_header_pairs(_page_parts(spark, root))
+
+
+def extract_page_key(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_page_key(_page_parts(spark, root))
+
+
+def zip_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    return extract.zip_raw_rows(_page_parts(spark, root))
+
+
+# --- quality ------------------------------------------------------------------------------------
+
+def _model_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: read_dataset_table(spark, root, n) for n in ("market", "nfe_information", "products", "shopping")}
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_keys(_model_tables(spark, root))
+
+
+def check_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_lengths(_model_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(_model_tables(spark, root))
+
+
+def conform_serving_types(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted lines cast to serving types, with ``fits`` for overflow."""
+    lines = read_dataset_table(spark, root, "shopping").select(
+        "uid", "item_index", "quantidade", "valor_unitario", "reference_date"
+    )
+    return merge.conform(lines, schemas.SERVING_SHOPPING)
