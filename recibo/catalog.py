@@ -13,10 +13,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recibo import schemas
+from pyspark.sql import functions as F
+
+from recibo import schemas, session
 from recibo.operators import cells, cleaning, extract, merge, model, quality, reports
+from recibo.plans import incremental, jobs, layers, load
+from recibo.plans.incremental import MarkStore
+from recibo.plans.layers import TrustedPaths
+from recibo.plans.load import ServingPaths
 from recibo.sources import documents
-from recibo.sources.tables import read_dataset_table
+from recibo.sources.tables import dataset_path, read_dataset_table, replace_table, scan_table
 
 # Batch time stamped by jobs run from this catalog, so reruns give equal rows.
 DEFAULT_BATCH_TIME = datetime(2026, 2, 1)
@@ -284,3 +290,123 @@ def conform_serving_types(spark: SparkSession, root: str) -> DataFrame:
         "uid", "item_index", "quantidade", "valor_unitario", "reference_date"
     )
     return merge.conform(lines, schemas.SERVING_SHOPPING)
+
+
+# --- cleaning jobs ------------------------------------------------------------------------------
+
+def clean_items(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Clean every landed receipt file into lines, appended to a new table."""
+    work = session.work_dir(spark, "clean-items")
+    jobs.clean_new_items(spark, _raw(spark, root), f"{work}/items", f"{work}/rejects", batch_time)
+    return scan_table(spark, f"{work}/items", schemas.CLEANED_ITEMS)
+
+
+def clean_headers(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Clean every landed receipt file into one header, appended to a new table."""
+    work = session.work_dir(spark, "clean-headers")
+    jobs.clean_new_headers(spark, _raw(spark, root), f"{work}/headers", f"{work}/rejects", batch_time)
+    return scan_table(spark, f"{work}/headers", schemas.CLEANED_HEADERS)
+
+
+def raw_receipts(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Fetched pages turned into named raw receipt rows, landed in a new table."""
+    work = session.work_dir(spark, "raw-receipts")
+    jobs.land_raw_receipts(
+        spark, read_dataset_table(spark, root, "receipt_pages"), f"{work}/raw", f"{work}/rejects", batch_time
+    )
+    return cleaning.latest_landing(scan_table(spark, f"{work}/raw", schemas.RAW_RECEIPT_ROWS)).drop("landed_at")
+
+
+# --- trusted layer ------------------------------------------------------------------------------
+
+def _trusted_run(spark: SparkSession, name: str) -> tuple[TrustedPaths, MarkStore]:
+    paths = TrustedPaths(session.work_dir(spark, name))
+    return paths, MarkStore(spark, paths.marks)
+
+
+def trusted_market(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    paths, marks = _trusted_run(spark, "trusted-market")
+    layers.refresh_market(spark, read_dataset_table(spark, root, "cleaned_headers"), paths.table("market"),
+                          marks, batch_time)
+    return scan_table(spark, paths.table("market"), schemas.MARKET)
+
+
+def trusted_headers(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    paths, marks = _trusted_run(spark, "trusted-headers")
+    layers.refresh_headers(spark, read_dataset_table(spark, root, "cleaned_headers"),
+                           paths.table("nfe_information"), marks, batch_time)
+    return scan_table(spark, paths.table("nfe_information"), schemas.NFE_INFORMATION)
+
+
+def trusted_products(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    paths, marks = _trusted_run(spark, "trusted-products")
+    barcodes = model.barcode_map(read_dataset_table(spark, root, "invoice_xml"), batch_time)
+    layers.refresh_products(
+        spark, read_dataset_table(spark, root, "cleaned_items"),
+        read_dataset_table(spark, root, "category_lookup"), barcodes, paths.table("products"), marks, batch_time,
+    )
+    return scan_table(spark, paths.table("products"), schemas.PRODUCTS)
+
+
+def trusted_items(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    paths, marks = _trusted_run(spark, "trusted-items")
+    layers.refresh_items(spark, read_dataset_table(spark, root, "cleaned_items"), paths.table("shopping"),
+                         marks, batch_time)
+    return scan_table(spark, paths.table("shopping"), schemas.SHOPPING)
+
+
+def enrich_barcodes(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Barcode map from invoice XML merged into a new barcode table, and
+    applied to a serving copy of the products."""
+    work = session.work_dir(spark, "enrich-barcodes")
+    serving = f"{work}/serving_products"
+    replace_table(read_dataset_table(spark, root, "products"), serving)
+    layers.enrich_barcodes(spark, read_dataset_table(spark, root, "invoice_xml"), f"{work}/barcodes",
+                           batch_time, serving_products=serving)
+    return scan_table(spark, f"{work}/barcodes", schemas.BARCODES)
+
+
+def read_incremental(spark: SparkSession, root: str, mark: datetime = datetime(2024, 6, 30, 23, 59, 59)) -> DataFrame:
+    """Cleaned lines created after a saved mark, with the next mark on every row."""
+    work = session.work_dir(spark, "read-incremental")
+    marks = MarkStore(spark, f"{work}/marks")
+    marks.set("reader", mark)
+    saved = marks.get("reader")
+    rows = incremental.read_incremental(read_dataset_table(spark, root, "cleaned_items"), "created_at", saved)
+    upto = incremental.next_mark(rows, "created_at", saved)
+    return rows.withColumn("next_mark", F.lit(upto).cast("timestamp_ntz"))
+
+
+# --- serving loads --------------------------------------------------------------------------------
+
+def _load_through(spark: SparkSession, root: str, last: str) -> DataFrame:
+    """Load the trusted tables, parents first, up to ``last``; return it."""
+    paths = ServingPaths(session.work_dir(spark, f"load-{last}"))
+    order = [t.name for t in load.LOAD_ORDER]
+    wanted = order[: order.index(last) + 1]
+    needed = {"market": (), "nfe_information": ("market",), "products": (), "shopping": ("nfe_information", "products", "market")}
+    names = [n for n in wanted if n == last or n in needed[last]]
+    trusted = {n: read_dataset_table(spark, root, n) for n in names}
+    load.load_all(spark, trusted, paths, names)
+    return scan_table(spark, paths.table(last), load.LOAD_BY_NAME[last].serving_schema)
+
+
+def load_market(spark: SparkSession, root: str) -> DataFrame:
+    return _load_through(spark, root, "market")
+
+
+def load_headers(spark: SparkSession, root: str) -> DataFrame:
+    return _load_through(spark, root, "nfe_information")
+
+
+def load_products(spark: SparkSession, root: str) -> DataFrame:
+    return _load_through(spark, root, "products")
+
+
+def load_items(spark: SparkSession, root: str) -> DataFrame:
+    return _load_through(spark, root, "shopping")
+
+
+def scan_table_query(spark: SparkSession, root: str) -> DataFrame:
+    """Products read with a column list (a missing table reads empty)."""
+    return scan_table(spark, dataset_path(root, "products"), schemas.PRODUCTS, ["uid", "codigo", "ean"])
