@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recibo import schemas, session
-from recibo.operators import cells, cleaning, extract, merge, model, quality, reports
-from recibo.plans import incremental, jobs, layers, load
+from recibo.operators import categorize, cells, cleaning, extract, identity, merge, model, quality, reports
+from recibo.plans import incremental, jobs, layers, load, pipeline, quality_report
 from recibo.plans.incremental import MarkStore
 from recibo.plans.layers import TrustedPaths
 from recibo.plans.load import ServingPaths
@@ -410,3 +410,39 @@ def load_items(spark: SparkSession, root: str) -> DataFrame:
 def scan_table_query(spark: SparkSession, root: str) -> DataFrame:
     """Products read with a column list (a missing table reads empty)."""
     return scan_table(spark, dataset_path(root, "products"), schemas.PRODUCTS, ["uid", "codigo", "ean"])
+
+
+# --- product analytics ----------------------------------------------------------------------------
+
+def product_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Products linked by shared barcode or description, transitively."""
+    session.ensure_checkpoint_dir(spark)
+    return identity.product_identity_groups(read_dataset_table(spark, root, "products"))
+
+
+def predict_product_category(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested category for products the category workbook does not cover."""
+    return categorize.predict_product_category(*_tables(spark, root, "products", "category_lookup"))
+
+
+def reject_report(spark: SparkSession, root: str) -> DataFrame:
+    """Everything set aside from pages to serving, with reasons."""
+    return quality_report.reject_report(
+        pages=read_dataset_table(spark, root, "receipt_pages"),
+        raw=_raw(spark, root),
+        tables=_model_tables(spark, root),
+    )
+
+
+def receipt_refresh(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """The whole run from pages, invoice XML and workbook to the serving
+    tables; returns the row count of every table it wrote."""
+    work = session.work_dir(spark, "receipt-refresh")
+    return pipeline.refresh(
+        spark,
+        pages=read_dataset_table(spark, root, "receipt_pages"),
+        invoice_xml=read_dataset_table(spark, root, "invoice_xml"),
+        lookup=read_dataset_table(spark, root, "category_lookup"),
+        root=work,
+        batch_time=batch_time,
+    )
