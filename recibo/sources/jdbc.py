@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append rows to a database table (created when absent)."""
     df.write.jdbc(url, table, mode="append", properties=properties or {})
@@ -49,7 +48,8 @@ def _execute(spark: SparkSession, url: str, statements: Sequence[str], propertie
 
 
 def _quote(name: str) -> str:
-    return '"' + name.upper().replace('"', '""') + '"'
+    # Spark's JDBC writer creates columns as quoted identifiers, case kept.
+    return '"' + name.replace('"', '""') + '"'
 
 
 def merge_statement(
