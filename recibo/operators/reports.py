@@ -264,19 +264,17 @@ def approx_monthly_receipts(
 ) -> DataFrame:
     """Monthly spend with a HyperLogLog++ estimate of distinct receipts.
 
-    Lines join their header directly and each (month, store) group keeps a
-    sketch of receipt keys, so no shuffle of distinct keys is needed; the
-    spend stays an exact decimal sum.
+    Same plan as :func:`monthly_spend` up to the last aggregate, which keeps
+    a mergeable sketch of receipt keys per (month, store) instead of an exact
+    count; the spend stays an exact decimal sum.
     """
-    lines = with_serving_amounts(distinct_lines(shopping)).withColumn(
-        "mes_compra", F.trunc(F.to_date("reference_date"), "month")
-    )
     return (
-        lines.join(receipt_stores(nfe_information, market, broadcast_rows), "chave_de_acesso", "left")
+        _receipt_month_spend(shopping)
+        .join(receipt_stores(nfe_information, market, broadcast_rows), "chave_de_acesso", "left")
         .groupBy("mes_compra", "mercado")
         .agg(
             F.approx_count_distinct("chave_de_acesso", rsd).cast("long").alias("notas_aprox"),
-            F.sum("valor_total_item").cast(SUM_SPEND).alias("gasto_total"),
+            F.sum("_g").cast(SUM_SPEND).alias("gasto_total"),
         )
     )
 

@@ -201,10 +201,23 @@ def _parse_page_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before a CPU-heavy Python step.
+
+    A scan of a few large files can yield fewer partitions than cores (a
+    Parquet row group is never split); parsing is then the bottleneck, so the
+    rows are redistributed round-robin.  Scans that already have enough
+    partitions are left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def page_parts(pages: DataFrame) -> DataFrame:
     """``(page_id, fetched_at, items, pairs, page_key)`` for every page,
     parsed in tasks."""
-    return pages.select("page_id", "fetched_at", "html").mapInArrow(_parse_page_batches, PAGE_PARTS)
+    rows = spread(pages.select("page_id", "fetched_at", "html"))
+    return rows.mapInArrow(_parse_page_batches, PAGE_PARTS)
 
 
 def parse_invoice_xml(content: bytes | None) -> list[dict] | None:
@@ -266,7 +279,7 @@ def _parse_xml_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def xml_parts(documents: DataFrame) -> DataFrame:
     """``(path, well_formed, products)`` for every invoice document."""
-    return documents.select("path", "content").mapInArrow(_parse_xml_batches, XML_PARTS)
+    return spread(documents.select("path", "content")).mapInArrow(_parse_xml_batches, XML_PARTS)
 
 
 def extract_xml_products(documents: DataFrame) -> DataFrame:
