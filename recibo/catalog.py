@@ -39,9 +39,16 @@ def purchases(spark: SparkSession, root: str) -> DataFrame:
     return reports.purchases(*_tables(spark, root, "shopping", "products", "nfe_information", "market"))
 
 
+def _purchase_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase columns the price reports read."""
+    return reports.purchases(
+        *_tables(spark, root, "shopping", "products", "nfe_information", "market"), columns=reports.PRICE_COLUMNS
+    )
+
+
 def price_by_market(spark: SparkSession, root: str) -> DataFrame:
     """Price range of each product per store name."""
-    return reports.price_by_market(purchases(spark, root))
+    return reports.price_by_market(_purchase_prices(spark, root))
 
 
 def cheapest_market_per_product(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +58,7 @@ def cheapest_market_per_product(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile price per product and store."""
-    return reports.approx_price_quantiles(purchases(spark, root))
+    return reports.approx_price_quantiles(_purchase_prices(spark, root))
 
 
 def spend_by_category(spark: SparkSession, root: str) -> DataFrame:

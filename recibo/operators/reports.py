@@ -30,13 +30,22 @@ SUM_QUANTITY = "decimal(22,3)"
 SUM_SPEND = "decimal(35,5)"
 
 
-def distinct_lines(shopping: DataFrame) -> DataFrame:
-    """Receipt lines taken once per ``uid`` (rows sharing a uid are copies).
+LINE_COLUMNS = (
+    "uid", "product_uid", "chave_de_acesso", "reference_date", "codigo", "descricao",
+    "quantidade", "unidade", "valor_unitario",
+)
+
+
+def distinct_lines(shopping: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
+    """Receipt lines taken once per ``uid``, keeping ``columns``.
 
-    ``dropDuplicates`` plans a partial aggregate before its shuffle, so even a
-    receipt repeated many times collapses on the map side.
+    Rows sharing a uid are copies of one line, so ``distinct`` over the
+    needed columns (uid among them) keeps exactly one per uid.  Unlike
+    ``dropDuplicates`` it plans a hash aggregate with no aggregate buffers,
+    partial on the map side, so copies collapse before the shuffle and no
+    sort is needed; selecting first keeps column pruning down to the scan.
     """
-    return shopping.dropDuplicates(["uid"])
+    return shopping.select(*dict.fromkeys(("uid", *columns))).distinct()
 
 
 def with_serving_amounts(lines: DataFrame) -> DataFrame:
@@ -53,18 +62,20 @@ def with_serving_amounts(lines: DataFrame) -> DataFrame:
 def receipt_stores(
     nfe_information: DataFrame, market: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """One row per receipt key with its store's tax id, name and state."""
-    headers = nfe_information.select("chave_de_acesso", "cnpj").dropDuplicates(["chave_de_acesso"])
-    stores = (
-        market.select("cnpj", F.col("nome").alias("mercado"), "uf").dropDuplicates(["cnpj"])
-    )
+    """One row per receipt key with its store's tax id, name and state.
+
+    Receipt keys and tax ids are the primary keys of their tables (see
+    :mod:`recibo.operators.quality`), so neither side needs de-duplicating.
+    """
+    headers = nfe_information.select("chave_de_acesso", "cnpj")
+    stores = market.select("cnpj", F.col("nome").alias("mercado"), "uf")
     return headers.join(bounded_broadcast(stores, broadcast_rows), "cnpj", "left")
 
 
 def _product_attributes(products: DataFrame) -> DataFrame:
     return products.select(
         F.col("uid").alias("product_uid"), "tipo_produto", "marca", "categoria", "sub_categoria", "ean"
-    ).dropDuplicates(["product_uid"])
+    )
 
 
 PURCHASE_COLUMNS = (
@@ -80,28 +91,48 @@ def purchases(
     nfe_information: DataFrame,
     market: DataFrame,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    columns: tuple[str, ...] = PURCHASE_COLUMNS,
 ) -> DataFrame:
     """Flat purchase view: each line left-joined to product, header and store.
 
     Unmatched sides give nulls and the line is kept.  ``data_compra`` is the
     issue day and ``mes_compra`` the first day of its month; both come from a
-    zone-less time, so the printed day never shifts.
+    zone-less time, so the printed day never shifts.  Reports that need only
+    some ``columns`` ask for them, so the line de-duplication (which cannot
+    drop columns below it) shuffles only those.
     """
-    lines = with_serving_amounts(distinct_lines(shopping))
-    lines = lines.withColumns(
-        {
-            "data_compra": F.to_date("reference_date"),
-            "mes_compra": F.trunc(F.to_date("reference_date"), "month"),
-        }
-    )
+    wanted = set(columns)
+    needed = {"product_uid", "chave_de_acesso"} | (wanted & set(LINE_COLUMNS))
+    if wanted & {"data_compra", "mes_compra"}:
+        needed.add("reference_date")
+    if "valor_total_item" in wanted:
+        needed |= {"quantidade", "valor_unitario"}
+    lines = distinct_lines(shopping, tuple(c for c in LINE_COLUMNS if c in needed))
+    amounts = {}
+    if "quantidade" in needed:
+        amounts["quantidade"] = F.col("quantidade").try_cast(QUANTITY)
+    if "valor_unitario" in needed:
+        amounts["valor_unitario"] = F.col("valor_unitario").try_cast(MONEY)
+    lines = lines.withColumns(amounts)
+    derived = {}
+    if "valor_total_item" in wanted:
+        derived["valor_total_item"] = F.col("quantidade") * F.col("valor_unitario")
+    if "data_compra" in wanted:
+        derived["data_compra"] = F.to_date("reference_date")
+    if "mes_compra" in wanted:
+        derived["mes_compra"] = F.trunc(F.to_date("reference_date"), "month")
+    lines = lines.withColumns(derived)
     products_side = bounded_broadcast(_product_attributes(products), broadcast_rows)
     return (
         lines.join(products_side, "product_uid", "left")
         .join(receipt_stores(nfe_information, market, broadcast_rows), "chave_de_acesso", "left")
-        .select(*PURCHASE_COLUMNS)
+        .select(*columns)
     )
 
 
+PRICE_COLUMNS = ("descricao", "ean", "mercado", "valor_unitario", "reference_date")
+
+
 def _exact_mean_2dp(cents_sum: str, n: str):
     """Mean of prices from their integer cent sum and count, rounded half
     away from zero to 2 places with integer arithmetic (no double rounding)."""
@@ -115,22 +146,37 @@ def _product_key():
 
 
 def price_by_market(purchase_rows: DataFrame) -> DataFrame:
-    """Price range of each product (barcode, else description) per store name."""
-    grouped = (
+    """Price range of each product (barcode, else description) per store name.
+
+    Two aggregation steps keep the line-level step hash-based: lines are first
+    reduced per (product, store, description, barcode) with numeric buffers
+    only -- strings are grouping keys there, which a hash aggregate handles --
+    and only that much smaller result takes the greatest description and
+    barcode, whose string buffers need a sort-based aggregate.
+    """
+    fine = (
         purchase_rows.withColumn("produto", _product_key())
         .withColumn("_cents", (F.col("valor_unitario") * 100).cast("long"))
-        .groupBy("produto", "mercado")
+        .groupBy("produto", "mercado", "descricao", "ean")
         .agg(
-            F.max("descricao").alias("descricao"),
-            F.max("ean").alias("ean"),
-            F.count(F.lit(1)).alias("compras"),
-            F.min("valor_unitario").alias("preco_min"),
-            F.sum("_cents").alias("_cents_sum"),
+            F.count(F.lit(1)).alias("_rows"),
+            F.min("valor_unitario").alias("_min"),
+            F.sum("_cents").alias("_cents"),
             F.count("_cents").alias("_n"),
-            F.max("valor_unitario").alias("preco_max"),
-            F.max("reference_date").alias("ultima_compra"),
+            F.max("valor_unitario").alias("_max"),
+            F.max("reference_date").alias("_last"),
         )
     )
+    grouped = fine.groupBy("produto", "mercado").agg(
+        F.max("descricao").alias("descricao"),
+        F.max("ean").alias("ean"),
+        F.sum("_rows").alias("compras"),
+        F.min("_min").alias("preco_min"),
+        F.sum("_cents").alias("_cents_sum"),
+        F.sum("_n").alias("_n"),
+        F.max("_max").alias("preco_max"),
+        F.max("_last").alias("ultima_compra"),
+    )
     return grouped.select(
         "produto", "descricao", "ean", "mercado", "compras", "preco_min",
         _exact_mean_2dp("_cents_sum", "_n").alias("preco_medio"),
@@ -185,7 +231,7 @@ def spend_by_category(
     row per product instead of one per line; null categories form a group.
     """
     per_product = (
-        with_serving_amounts(distinct_lines(shopping))
+        with_serving_amounts(distinct_lines(shopping, ("product_uid", "quantidade", "valor_unitario")))
         .groupBy("product_uid")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -193,9 +239,7 @@ def spend_by_category(
             F.sum("valor_total_item").alias("_g"),
         )
     )
-    categories = products.select(
-        F.col("uid").alias("product_uid"), "categoria", "tipo_produto"
-    ).dropDuplicates(["product_uid"])
+    categories = products.select(F.col("uid").alias("product_uid"), "categoria", "tipo_produto")
     return (
         per_product.join(bounded_broadcast(categories, broadcast_rows), "product_uid", "left")
         .groupBy("categoria", "tipo_produto")
@@ -211,7 +255,7 @@ def recurrence(shopping: DataFrame) -> DataFrame:
     """Per description as stored: distinct purchase days, first and last
     purchase, total quantity and exact spend.  Needs no join at all."""
     return (
-        with_serving_amounts(distinct_lines(shopping))
+        with_serving_amounts(distinct_lines(shopping, ("descricao", "reference_date", "quantidade", "valor_unitario")))
         .groupBy("descricao")
         .agg(
             F.count_distinct(F.to_date("reference_date")).alias("vezes_comprado"),
@@ -224,8 +268,9 @@ def recurrence(shopping: DataFrame) -> DataFrame:
 
 
 def _receipt_month_spend(shopping: DataFrame) -> DataFrame:
+    lines = distinct_lines(shopping, ("chave_de_acesso", "reference_date", "quantidade", "valor_unitario"))
     return (
-        with_serving_amounts(distinct_lines(shopping))
+        with_serving_amounts(lines)
         .withColumn("mes_compra", F.trunc(F.to_date("reference_date"), "month"))
         .groupBy("chave_de_acesso", "mes_compra")
         .agg(F.sum("valor_total_item").alias("_g"))
@@ -286,13 +331,13 @@ def average_per_purchase(shopping: DataFrame, nfe_information: DataFrame) -> Dat
     group without a header keeps null total and average.
     """
     counts = (
-        distinct_lines(shopping)
+        distinct_lines(shopping, ("reference_date", "chave_de_acesso"))
         .groupBy("reference_date", "chave_de_acesso")
         .agg(F.count(F.lit(1)).alias("qtd_produtos"))
     )
     totals = nfe_information.select(
         "chave_de_acesso", F.col("valor_total").try_cast(MONEY).alias("valor_total_do_servico")
-    ).dropDuplicates(["chave_de_acesso"])
+    )
     return (
         counts.join(totals, "chave_de_acesso", "left")
         .select(
