@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from recibo.operators.joins import bounded_broadcast
 from recibo.operators.merge import merge_upsert
 from recibo.sources.tables import append_table, replace_table, scan_table
 
@@ -71,6 +72,24 @@ def next_mark(rows: DataFrame, stamp: str, mark: datetime | None) -> datetime |
     return mark if found is None else found
 
 
+def month_partition(column: str) -> dict[str, Column]:
+    """Partition spec: first day of the month of a zone-less timestamp."""
+    return {f"{column}_month": F.trunc(F.to_date(column), "month")}
+
+
+def touched_partitions(
+    spark: SparkSession, target: DataFrame, batch: DataFrame, partitions: Sequence[str]
+) -> DataFrame:
+    """Target rows in the partitions the batch writes to.
+
+    The partition values of a batch are few (months), so they are broadcast
+    behind a bound and the semi join lets Spark prune the target's scan to
+    those partitions.
+    """
+    values = bounded_broadcast(batch.select(*partitions).distinct())
+    return target.join(values, list(partitions), "left_semi")
+
+
 def merge_into_table(
     spark: SparkSession,
     batch: DataFrame,
@@ -78,13 +97,27 @@ def merge_into_table(
     keys: Sequence[str],
     schema: StructType,
     fmt: str = "parquet",
+    partitions: dict[str, Column] | None = None,
 ) -> bool:
     """Upsert ``batch`` into the table at ``path`` (matched rows replaced
-    whole), creating it when missing.  An empty batch writes nothing."""
+    whole), creating it when missing.  An empty batch writes nothing.
+
+    With ``partitions`` (name -> expression over a row) the table is stored
+    partitioned and a merge reads and rewrites only the partitions the batch
+    touches.  Each partition value must be a function of the key, so a key
+    never moves between partitions.
+    """
     if batch.isEmpty():
         return False
-    target = scan_table(spark, path, schema, fmt=fmt)
-    replace_table(merge_upsert(target, batch.select(*schema.fieldNames()), keys), path, fmt=fmt)
+    rows = batch.select(*schema.fieldNames())
+    if not partitions:
+        target = scan_table(spark, path, schema, fmt=fmt)
+        replace_table(merge_upsert(target, rows, keys), path, fmt=fmt)
+        return True
+    stored = StructType(schema.fields + [StructField(n, DateType()) for n in partitions])
+    rows = rows.withColumns(partitions)
+    target = touched_partitions(spark, scan_table(spark, path, stored, fmt=fmt), rows, list(partitions))
+    replace_table(merge_upsert(target, rows, keys), path, fmt=fmt, partition_by=list(partitions))
     return True
 
 
@@ -98,6 +131,7 @@ def merge_new_rows(
     target: str,
     keys: Sequence[str],
     schema: StructType,
+    partitions: dict[str, Column] | None = None,
 ) -> datetime | None:
     """Read rows after the consumer's mark, transform and merge them.
 
@@ -110,7 +144,7 @@ def merge_new_rows(
     if upto is None:
         return None
     batch = new_rows.filter(F.col(stamp) <= F.lit(upto).cast("timestamp_ntz"))
-    merge_into_table(spark, transform(batch), target, keys, schema)
+    merge_into_table(spark, transform(batch), target, keys, schema, partitions=partitions)
     return upto
 
 
@@ -124,9 +158,10 @@ def incremental_merge(
     target: str,
     keys: Sequence[str],
     schema: StructType,
+    partitions: dict[str, Column] | None = None,
 ) -> datetime | None:
     """Merge the new rows, then advance the mark (merge first, mark second)."""
-    upto = merge_new_rows(spark, source, stamp, marks, consumer, transform, target, keys, schema)
+    upto = merge_new_rows(spark, source, stamp, marks, consumer, transform, target, keys, schema, partitions)
     if upto is not None:
         marks.set(consumer, upto)
     return upto

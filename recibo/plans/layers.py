@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recibo import schemas
 from recibo.operators import model
-from recibo.plans.incremental import MarkStore, incremental_merge, merge_into_table
+from recibo.plans.incremental import MarkStore, incremental_merge, merge_into_table, month_partition
 from recibo.sources.tables import replace_table, scan_table
 
 
+def line_partitions():
+    """Receipt-line tables are stored partitioned by the month of the issue time."""
+    return month_partition("reference_date")
+
+
 @dataclass(frozen=True)
 class TrustedPaths:
     """Where the trusted tables, the barcode map and the marks live."""
@@ -68,10 +73,16 @@ def refresh_products(spark: SparkSession, cleaned_items: DataFrame, lookup: Data
 
 def refresh_items(spark: SparkSession, cleaned_items: DataFrame, target: str, marks: MarkStore,
                   batch_time: datetime, consumer: str = "trusted_shopping"):
-    """Receipt lines with hash ids, de-duplicated and merged on ``uid``."""
+    """Receipt lines with hash ids, de-duplicated and merged on ``uid``.
+
+    The table is partitioned by issue month; the line id hashes the issue
+    time, so a line never changes month and a merge rewrites only the months
+    its batch holds.
+    """
     return incremental_merge(
         spark, cleaned_items, "created_at", marks, consumer,
         lambda df: model.trusted_item_rows(df, batch_time), target, ["uid"], schemas.SHOPPING,
+        partitions=line_partitions(),
     )
 
 

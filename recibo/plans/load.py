@@ -15,11 +15,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from recibo import schemas
 from recibo.operators.merge import conform, upsert_columns
-from recibo.plans.incremental import MarkStore, read_incremental
+from recibo.plans.incremental import MarkStore, month_partition, read_incremental, touched_partitions
 from recibo.sources.tables import append_table, replace_table, scan_table
 
 
@@ -34,6 +34,7 @@ class ServingTable:
     key: str
     update_columns: tuple[str, ...]
     parents: tuple[tuple[str, str, str], ...] = field(default=())  # (column, parent table, parent key)
+    month_of: str | None = None  # stored partitioned by the month of this timestamp column
 
 
 MARKET = ServingTable("market", schemas.MARKET, schemas.SERVING_MARKET, "cnpj", ("updated_at",))
@@ -49,6 +50,7 @@ SHOPPING = ServingTable(
     "shopping", schemas.SHOPPING, schemas.SERVING_SHOPPING, "uid",
     ("product_uid", "descricao", "reference_date", "quantidade", "unidade", "valor_unitario", "updated_at"),
     parents=(("chave_de_acesso", "nfe_information", "chave_de_acesso"), ("product_uid", "products", "uid")),
+    month_of="reference_date",
 )
 # Parents first, so children always find them.
 LOAD_ORDER = (MARKET, NFE_INFORMATION, PRODUCTS, SHOPPING)
@@ -86,6 +88,23 @@ def _with_parent_flags(rows: DataFrame, spark: SparkSession, spec: ServingTable,
     return rows.withColumn("_orphan", orphan).drop(*[f"_p{i}" for i in range(len(spec.parents))])
 
 
+def _upsert_serving(spark: SparkSession, rows: DataFrame, spec: ServingTable, path: str) -> None:
+    """Apply the serving conflict rule to the stored table.
+
+    A month-partitioned table reads and rewrites only the months the rows
+    fall in; the line id hashes the issue time, so a line never changes month.
+    """
+    if spec.month_of is None:
+        target = scan_table(spark, path, spec.serving_schema)
+        replace_table(upsert_columns(target, rows, [spec.key], spec.update_columns), path)
+        return
+    parts = month_partition(spec.month_of)
+    stored = StructType(spec.serving_schema.fields + [StructField(n, DateType()) for n in parts])
+    rows = rows.withColumns(parts)
+    target = touched_partitions(spark, scan_table(spark, path, stored), rows, list(parts))
+    replace_table(upsert_columns(target, rows, [spec.key], spec.update_columns), path, partition_by=list(parts))
+
+
 def load_table(
     spark: SparkSession, trusted: DataFrame, spec: ServingTable, paths: ServingPaths, marks: MarkStore
 ) -> dict:
@@ -112,8 +131,7 @@ def load_table(
     checked = checked.checkpoint(eager=True)
 
     loadable = checked.filter(F.col("fits") & ~F.col("_orphan")).select(*spec.serving_schema.fieldNames())
-    target = scan_table(spark, paths.table(spec.name), spec.serving_schema)
-    replace_table(upsert_columns(target, loadable, [spec.key], spec.update_columns), paths.table(spec.name))
+    _upsert_serving(spark, loadable, spec, paths.table(spec.name))
 
     if spec.parents:
         set_aside = checked.filter(F.col("fits") & F.col("_orphan")).select(*spec.trusted_schema.fieldNames())
