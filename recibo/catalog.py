@@ -51,6 +51,15 @@ def price_by_market(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_by_market(_purchase_prices(spark, root))
 
 
+def price_trend_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price range of each product across all stores."""
+    rows = reports.purchases(
+        *_tables(spark, root, "shopping", "products", "nfe_information", "market"),
+        columns=("descricao", "ean", "mercado", "valor_unitario", "mes_compra"),
+    )
+    return reports.price_trend_by_product(rows)
+
+
 def cheapest_market_per_product(spark: SparkSession, root: str) -> DataFrame:
     """Store names where each product's lowest price was paid."""
     return reports.cheapest_market_per_product(price_by_market(spark, root))

@@ -222,6 +222,39 @@ def approx_price_quantiles(purchase_rows: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+def price_trend_by_product(purchase_rows: DataFrame) -> DataFrame:
+    """Monthly price range of each product (barcode, else description)
+    across all stores: purchases, stores, least, mean and greatest unit
+    price, so a shopper can see whether a product is getting dearer.
+
+    ``purchase_rows`` needs ``ean, descricao, mercado, mes_compra,
+    valor_unitario``.  The mean is exact and rounded half away from zero.
+    """
+    rows = (
+        purchase_rows.withColumn("produto", _product_key())
+        .withColumn("_cents", (F.col("valor_unitario") * 100).cast("long"))
+    )
+    per_store = rows.groupBy("produto", "mes_compra", "mercado").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("valor_unitario").alias("_min"),
+        F.max("valor_unitario").alias("_max"),
+        F.sum("_cents").alias("_cents"),
+        F.count("_cents").alias("_n"),
+    )
+    monthly = per_store.groupBy("produto", "mes_compra").agg(
+        F.sum("_rows").alias("compras"),
+        F.count("mercado").alias("mercados"),
+        F.min("_min").alias("preco_min"),
+        F.sum("_cents").alias("_cents_sum"),
+        F.sum("_n").alias("_n"),
+        F.max("_max").alias("preco_max"),
+    )
+    return monthly.select(
+        "produto", "mes_compra", "compras", "mercados", "preco_min",
+        _exact_mean_2dp("_cents_sum", "_n").alias("preco_medio"), "preco_max",
+    )
+
+
 def spend_by_category(
     shopping: DataFrame, products: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
@@ -428,6 +461,22 @@ FROM c LEFT JOIN heads h ON c.chave_de_acesso = h.chave_de_acesso
 ORDER BY c.reference_date
 """
 
+PRICE_TREND_BY_PRODUCT_SQL = f"""
+WITH p AS ({PURCHASES_SQL}),
+g AS (
+  SELECT coalesce(nullif(ean, ''), descricao) AS produto, mes_compra,
+         count(*) AS compras, count(DISTINCT mercado) AS mercados,
+         min(valor_unitario) AS preco_min, max(valor_unitario) AS preco_max,
+         CAST(sum(CAST(valor_unitario * 100 AS BIGINT)) AS BIGINT) AS cents,
+         count(valor_unitario) AS n
+  FROM p GROUP BY ALL
+)
+SELECT produto, mes_compra, compras, mercados, preco_min,
+       CAST(CAST(sign(cents) * ((2 * abs(cents) + n) // (2 * n)) AS DECIMAL(20,0)) / 100 AS DECIMAL(12,2)) AS preco_medio,
+       preco_max
+FROM g
+"""
+
 CHEAPEST_MARKET_PER_PRODUCT_SQL = f"""
 WITH pb AS ({PRICE_BY_MARKET_SQL}),
 w AS (

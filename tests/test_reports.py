@@ -15,6 +15,7 @@ REPORT_SQL = {
     "purchases": reports.PURCHASES_SQL,
     "price_by_market": reports.PRICE_BY_MARKET_SQL,
     "cheapest_market_per_product": reports.CHEAPEST_MARKET_PER_PRODUCT_SQL,
+    "price_trend_by_product": reports.PRICE_TREND_BY_PRODUCT_SQL,
     "spend_by_category": reports.SPEND_BY_CATEGORY_SQL,
     "recurrence": reports.RECURRENCE_SQL,
     "monthly_spend": reports.MONTHLY_SPEND_SQL,
