@@ -204,21 +204,18 @@ def new_files_only(raw: DataFrame, target: DataFrame) -> DataFrame:
     return candidates.join(done, "source_file", "left_anti")
 
 
-def clean_items(
-    raw: DataFrame,
-    batch_time: datetime,
-    done_files: DataFrame | None = None,
-    trim_code: bool = True,
-) -> tuple[DataFrame, DataFrame]:
-    """Typed, numbered receipt lines of new landed files, and the rejects.
-
-    Returns ``(items, rejects)``.  ``done_files`` (a ``source_file`` column)
-    lists files already cleaned, which are skipped; rejected files are not
-    recorded there, so they are retried on the next run.
-    """
+def candidate_rows(raw: DataFrame, done_files: DataFrame | None = None) -> DataFrame:
+    """Rows of landed receipt files at their latest landing, without the
+    files listed in ``done_files`` (a ``source_file`` column)."""
     rows = latest_landing(receipt_files(raw))
     if done_files is not None:
         rows = rows.join(done_files.select("source_file").distinct(), "source_file", "left_anti")
+    return rows
+
+
+def items_of(rows: DataFrame, batch_time: datetime, trim_code: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Typed, numbered lines and rejected files of candidate rows (each file
+    at a single landing).  Returns ``(items, rejects)``."""
     facts = file_facts(rows)
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
@@ -235,6 +232,21 @@ def clean_items(
     return items, rejects
 
 
+def clean_items(
+    raw: DataFrame,
+    batch_time: datetime,
+    done_files: DataFrame | None = None,
+    trim_code: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Typed, numbered receipt lines of new landed files, and the rejects.
+
+    Returns ``(items, rejects)``.  ``done_files`` (a ``source_file`` column)
+    lists files already cleaned, which are skipped; rejected files are not
+    recorded there, so they are retried on the next run.
+    """
+    return items_of(candidate_rows(raw, done_files), batch_time, trim_code)
+
+
 def pivot_header(rows: DataFrame) -> DataFrame:
     """One row per file with its 16 header values as raw text.
 
@@ -279,17 +291,9 @@ def filter_valid_headers(raw: DataFrame) -> DataFrame:
     return checked.select("source_file", (F.size("missing") == 0).alias("accepted"), "missing")
 
 
-def clean_headers(
-    raw: DataFrame, batch_time: datetime, done_files: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """One typed header per new landed receipt file, and the rejects.
-
-    Returns ``(headers, rejects)``; rejects carry ``reason`` = ``missing:``
-    followed by the fields that were absent or failed to cast.
-    """
-    rows = latest_landing(receipt_files(raw))
-    if done_files is not None:
-        rows = rows.join(done_files.select("source_file").distinct(), "source_file", "left_anti")
+def headers_of(rows: DataFrame, batch_time: datetime) -> tuple[DataFrame, DataFrame]:
+    """One typed header per candidate file, and the rejects with the fields
+    that were absent or failed to cast (``missing:<fields>``)."""
     checked = header_missing(type_header(pivot_header(rows)))
     headers = stamp_audit(checked.filter(F.size("missing") == 0), batch_time).select(
         *[f.name for f in schemas.CLEANED_HEADERS.fields]
@@ -300,6 +304,13 @@ def clean_headers(
     return headers, rejects
 
 
+def clean_headers(
+    raw: DataFrame, batch_time: datetime, done_files: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """One typed header per new landed receipt file, and the rejects."""
+    return headers_of(candidate_rows(raw, done_files), batch_time)
+
+
 _NUMERIC_RANK = ["tinyint", "smallint", "int", "bigint", "float", "double"]
 
 

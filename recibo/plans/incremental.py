@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from recibo.operators.joins import bounded_broadcast
 from recibo.operators.merge import merge_upsert
-from recibo.sources.tables import append_table, replace_table, scan_table
+from recibo.sources.tables import append_table, replace_table, scan_table, table_exists
 
 MARKS_SCHEMA = StructType(
     [
@@ -107,17 +107,26 @@ def merge_into_table(
     touches.  Each partition value must be a function of the key, so a key
     never moves between partitions.
     """
-    if batch.isEmpty():
-        return False
     rows = batch.select(*schema.fieldNames())
-    if not partitions:
-        target = scan_table(spark, path, schema, fmt=fmt)
-        replace_table(merge_upsert(target, rows, keys), path, fmt=fmt)
+    stored = schema
+    if partitions:
+        stored = StructType(schema.fields + [StructField(n, DateType()) for n in partitions])
+        rows = rows.withColumns(partitions)
+    # Computed once: the emptiness check, the partition list and the merge
+    # all read the materialised batch.
+    rows = rows.checkpoint(eager=True)
+    if rows.isEmpty():
+        return False
+    parts = list(partitions or ())
+    if not table_exists(spark, path, fmt):
+        writer = rows.hint("rebalance", *parts) if parts else rows
+        writer = writer.write.mode("overwrite").format(fmt)
+        (writer.partitionBy(*parts) if parts else writer).save(path)
         return True
-    stored = StructType(schema.fields + [StructField(n, DateType()) for n in partitions])
-    rows = rows.withColumns(partitions)
-    target = touched_partitions(spark, scan_table(spark, path, stored, fmt=fmt), rows, list(partitions))
-    replace_table(merge_upsert(target, rows, keys), path, fmt=fmt, partition_by=list(partitions))
+    target = scan_table(spark, path, stored, fmt=fmt)
+    if parts:
+        target = touched_partitions(spark, target, rows, parts)
+    replace_table(merge_upsert(target, rows, keys), path, fmt=fmt, partition_by=parts)
     return True
 
 

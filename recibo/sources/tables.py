@@ -102,6 +102,10 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     present in ``df`` are replaced (dynamic partition overwrite).
     """
     staged = df.checkpoint(eager=True)
+    if partition_by:
+        # Cluster rows by partition value so each partition gets few files;
+        # adaptive execution splits a large partition over several tasks.
+        staged = staged.hint("rebalance", *partition_by)
     writer = staged.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
