@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from recibo import schemas
 from recibo.operators.merge import conform, upsert_columns
+from recibo.operators.model import dedup_by_key
 from recibo.plans.incremental import MarkStore, month_partition, read_incremental, touched_partitions
 from recibo.sources.tables import append_table, replace_table, scan_table
 
@@ -118,7 +119,9 @@ def load_table(
     if upto is not None:
         new_rows = new_rows.filter(F.col("updated_at") <= F.lit(upto).cast("timestamp_ntz"))
     batch = new_rows if pending is None else new_rows.unionByName(pending)
-    batch = batch.dropDuplicates([spec.key])
+    # One row per key: copies collapse, and a newer trusted row wins over an
+    # older one still pending from an earlier load.
+    batch = dedup_by_key(batch, [spec.key], ["updated_at"])
     if batch.isEmpty():
         return {"loaded": 0}
 
