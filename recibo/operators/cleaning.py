@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from recibo import schemas
 from recibo.functions import parsing, text
+from recibo.operators.numbering import number_within
 
 LANDING_SUFFIX = "-shopping.csv"
 # Labels looked up by literal substring in raw files (case and accents matter).
@@ -118,11 +119,11 @@ def filter_valid_items(raw: DataFrame) -> DataFrame:
 def number_items(items: DataFrame) -> DataFrame:
     """Zero-based ``item_index`` of the kept lines of each file, by row.
 
-    The window is per file; a file is one receipt, so each window partition
-    holds one receipt's lines.
+    Numbered in chunks of positions (:mod:`recibo.operators.numbering`), so
+    even a landed file holding a large share of all rows is spread over many
+    tasks.
     """
-    w = Window.partitionBy("source_file").orderBy("row_pos")
-    return items.withColumn("item_index", (F.row_number().over(w) - 1).cast("long"))
+    return number_within(items, "source_file", "row_pos", "item_index")
 
 
 def index_items(raw: DataFrame) -> DataFrame:

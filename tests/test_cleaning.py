@@ -117,3 +117,17 @@ def test_union_batches_widens(spark):
     out = cleaning.union_batches([a, b])
     assert out.dtypes == [("i", "bigint"), ("v", "double"), ("extra", "string")]
     assert sorted(tuple(r) for r in out.collect()) == [(1, 2.5, None), (3, 1.5, "x")]
+
+
+def test_numbering_across_chunks(spark):
+    from recibo.operators.numbering import number_within
+
+    # One large group and two small ones, with gaps in the positions.
+    rows = [("big", p) for p in range(0, 200, 3)] + [("a", 5), ("a", 1), ("b", 0)]
+    df = spark.createDataFrame(rows, "g string, pos long")
+    got = number_within(df, "g", "pos", "i", chunk=F.floor(F.col("pos") / 7))
+    want = {}
+    for g in {r[0] for r in rows}:
+        for i, p in enumerate(sorted(p for gg, p in rows if gg == g)):
+            want[(g, p)] = i
+    assert {(r["g"], r["pos"]): r["i"] for r in got.collect()} == want
