@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-import reference_impl as ref
+import plain_rules as ref
 from recibo import catalog, schemas
 from recibo.operators import cleaning
 from recibo.sources.tables import read_dataset_table

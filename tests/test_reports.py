@@ -86,7 +86,7 @@ def test_approx_quantiles_are_group_prices(spark, small):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-# --- the three receipts of the documented scenario (values made up for the test) ---
+# --- a three-receipt scenario (values made up for the test) ---
 
 K1, K2, K3 = ("0" * 43 + str(i) for i in (1, 2, 3))
 
