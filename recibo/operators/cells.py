@@ -126,3 +126,24 @@ def build_lookup_urls(
     return requests.select(
         "request_id", keys.lookup_url(F.col("value"), portal_url, signature).alias("url")
     ).filter(F.col("url").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) for the hash ids, over the tables registered
+# as views under their own names.
+PRODUCT_UID_SQL = """
+SELECT codigo, descricao, sha256(codigo || '_' || descricao) AS product_uid
+FROM (SELECT DISTINCT codigo, descricao FROM cleaned_items)
+"""
+
+ITEM_UID_SQL = """
+SELECT source_file, item_index,
+       sha256(CAST(item_index AS VARCHAR) || '_' || codigo || '_' || descricao || '_'
+              || strftime(reference_date, '%Y-%m-%d %H:%M:%S.%f') || '_' || chave_de_acesso) AS uid
+FROM cleaned_items
+"""
+
+ROW_HASH_SQL = """
+SELECT cnpj, sha256(coalesce(nome, 'None') || '_' || coalesce(uf, 'None') || '_'
+                    || coalesce(inscricao_estadual, 'None')) AS uid
+FROM market
+"""

@@ -346,3 +346,12 @@ def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
         )
         out = cast if out is None else out.unionByName(cast)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the landed-file list, over the tables
+# registered as views under their own names.
+NEW_FILES_ONLY_SQL = """
+SELECT DISTINCT source_file FROM raw_receipt_rows
+WHERE source_file LIKE '%-shopping.csv'
+  AND source_file NOT IN (SELECT source_file FROM cleaned_items WHERE source_file IS NOT NULL)
+"""

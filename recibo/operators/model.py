@@ -214,3 +214,22 @@ def trusted_item_rows(items: DataFrame, batch_time: datetime) -> DataFrame:
         keyed.select(*fields, "created_at", "source_file"), ["uid"], ["created_at", "source_file"]
     )
     return stamp_audit(latest.select(*fields), batch_time)
+
+
+# Reference SQL (DuckDB dialect), over the tables registered as views under
+# their own names.
+LATEST_HEADER_PER_STORE_SQL = """
+SELECT cnpj, nome, uf, data_emissao, source_file FROM cleaned_headers
+QUALIFY row_number() OVER (
+  PARTITION BY cnpj
+  ORDER BY data_emissao DESC NULLS LAST, created_at DESC NULLS LAST, source_file DESC NULLS LAST,
+           nome DESC NULLS LAST, uf DESC NULLS LAST) = 1
+"""
+
+DISTINCT_PRODUCTS_SQL = "SELECT DISTINCT descricao, codigo FROM cleaned_items"
+
+COUNT_DUPLICATE_KEYS_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT uid) + max(CASE WHEN uid IS NULL THEN 1 ELSE 0 END) AS distinct_keys,
+       count(*) - count(DISTINCT uid) - max(CASE WHEN uid IS NULL THEN 1 ELSE 0 END) AS duplicate_rows
+FROM shopping
+"""

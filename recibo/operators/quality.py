@@ -81,3 +81,47 @@ def check_foreign_keys(tables: dict[str, DataFrame], rules=FOREIGN_KEYS) -> Data
         for rule, child, ccol, parent, pcol in rules
     ]
     return _union(found)
+
+
+# Reference SQL (DuckDB dialect) for the checks, over the tables registered
+# as views under their own names.
+CHECK_PRIMARY_KEYS_SQL = """
+SELECT 'market' AS table_name, CAST(cnpj AS VARCHAR) AS key_value, count(*) AS n_rows FROM market
+GROUP BY cnpj HAVING cnpj IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'nfe_information', CAST(chave_de_acesso AS VARCHAR), count(*) FROM nfe_information
+GROUP BY chave_de_acesso HAVING chave_de_acesso IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'products', CAST(uid AS VARCHAR), count(*) FROM products
+GROUP BY uid HAVING uid IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'shopping', CAST(uid AS VARCHAR), count(*) FROM shopping
+GROUP BY uid HAVING uid IS NULL OR count(*) > 1
+"""
+
+CHECK_LENGTHS_SQL = """
+SELECT 'market' AS table_name, 'cnpj' AS column_name, cnpj AS value, count(*) AS n_rows FROM market
+WHERE cnpj IS NOT NULL AND length(cnpj) <> 14 GROUP BY cnpj
+UNION ALL
+SELECT 'market', 'uf', uf, count(*) FROM market WHERE uf IS NOT NULL AND length(uf) <> 2 GROUP BY uf
+UNION ALL
+SELECT 'nfe_information', 'chave_de_acesso', chave_de_acesso, count(*) FROM nfe_information
+WHERE chave_de_acesso IS NOT NULL AND length(chave_de_acesso) <> 44 GROUP BY chave_de_acesso
+UNION ALL
+SELECT 'shopping', 'chave_de_acesso', chave_de_acesso, count(*) FROM shopping
+WHERE chave_de_acesso IS NOT NULL AND length(chave_de_acesso) <> 44 GROUP BY chave_de_acesso
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'header_store' AS rule, cnpj AS value, count(*) AS n_rows FROM nfe_information
+WHERE cnpj IS NOT NULL AND cnpj NOT IN (SELECT cnpj FROM market WHERE cnpj IS NOT NULL) GROUP BY cnpj
+UNION ALL
+SELECT 'line_header', chave_de_acesso, count(*) FROM shopping
+WHERE chave_de_acesso IS NOT NULL
+  AND chave_de_acesso NOT IN (SELECT chave_de_acesso FROM nfe_information WHERE chave_de_acesso IS NOT NULL)
+GROUP BY chave_de_acesso
+UNION ALL
+SELECT 'line_product', product_uid, count(*) FROM shopping
+WHERE product_uid IS NOT NULL AND product_uid NOT IN (SELECT uid FROM products WHERE uid IS NOT NULL)
+GROUP BY product_uid
+"""
