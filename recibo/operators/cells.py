@@ -147,3 +147,43 @@ SELECT cnpj, sha256(coalesce(nome, 'None') || '_' || coalesce(uf, 'None') || '_'
                     || coalesce(inscricao_estadual, 'None')) AS uid
 FROM market
 """
+
+# Reference SQL (DuckDB dialect) for the cell parsers over landed raw rows.
+_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+
+DIGITS_ONLY_SQL = """
+SELECT source_file, row_pos, landed_at, titulo, regexp_replace(valor, '[^0-9]', '', 'g') AS digits
+FROM raw_receipt_rows WHERE titulo IN ('CNPJ', 'Chave de Acesso')
+"""
+
+PARSE_QUANTITY_SQL = f"""
+SELECT source_file, row_pos, landed_at, cell_1,
+       CASE WHEN regexp_full_match(regexp_replace(cell_1, '[^0-9.]', '', 'g'), '{_NUMBER}')
+            THEN CAST(regexp_replace(cell_1, '[^0-9.]', '', 'g') AS DOUBLE) END AS quantidade
+FROM raw_receipt_rows
+"""
+
+PARSE_ITEM_PRICE_SQL = f"""
+SELECT source_file, row_pos, landed_at, cell_3,
+       CASE WHEN regexp_full_match(replace(regexp_replace(cell_3, '[^0-9,]', '', 'g'), ',', '.'), '{_NUMBER}')
+            THEN CAST(replace(regexp_replace(cell_3, '[^0-9,]', '', 'g'), ',', '.') AS DOUBLE) END AS valor_unitario
+FROM raw_receipt_rows
+"""
+
+PARSE_CURRENCY_SQL = f"""
+WITH t AS (
+  SELECT source_file, row_pos, landed_at, titulo, valor,
+         trim(replace(replace(replace(valor, 'R$', ''), '.', ''), ',', '.')) AS v
+  FROM raw_receipt_rows
+  WHERE titulo IN ('Valor total do serviço', 'Base de Cálculo ICMS', 'Valor ICMS')
+)
+SELECT source_file, row_pos, landed_at, titulo, valor,
+       CASE WHEN regexp_full_match(v, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') THEN CAST(v AS DOUBLE) END AS valor_num
+FROM t
+"""
+
+PARSE_UNIT_SQL = """
+SELECT source_file, row_pos, landed_at, cell_2,
+       upper(regexp_replace(regexp_replace(cell_2, '(?s)^.*:', ''), '^\\s+|\\s+$', '', 'g')) AS unidade
+FROM raw_receipt_rows
+"""

@@ -355,3 +355,19 @@ SELECT DISTINCT source_file FROM raw_receipt_rows
 WHERE source_file LIKE '%-shopping.csv'
   AND source_file NOT IN (SELECT source_file FROM cleaned_items WHERE source_file IS NOT NULL)
 """
+
+LOOKUP_LABEL_SQL = """
+WITH latest AS (
+  SELECT * FROM raw_receipt_rows
+  QUALIFY landed_at = max(landed_at) OVER (PARTITION BY source_file)
+),
+firsts AS (
+  SELECT source_file,
+         (list(valor ORDER BY row_pos) FILTER (WHERE contains(titulo, 'Data Emissão')))[1] AS date_value,
+         (list(valor ORDER BY row_pos) FILTER (WHERE contains(titulo, 'Chave de Acesso')))[1] AS key_value
+  FROM latest GROUP BY source_file
+)
+SELECT source_file, 'Data Emissão' AS term, date_value AS value FROM firsts
+UNION ALL
+SELECT source_file, 'Chave de Acesso', key_value FROM firsts
+"""

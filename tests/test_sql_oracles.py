@@ -19,6 +19,12 @@ ORACLES = {
     "distinct_products": model.DISTINCT_PRODUCTS_SQL,
     "count_duplicate_keys": model.COUNT_DUPLICATE_KEYS_SQL,
     "new_files_only": cleaning.NEW_FILES_ONLY_SQL,
+    "digits_only": cells.DIGITS_ONLY_SQL,
+    "parse_quantity": cells.PARSE_QUANTITY_SQL,
+    "parse_item_price": cells.PARSE_ITEM_PRICE_SQL,
+    "parse_currency": cells.PARSE_CURRENCY_SQL,
+    "parse_unit": cells.PARSE_UNIT_SQL,
+    "lookup_label": cleaning.LOOKUP_LABEL_SQL,
 }
 
 
