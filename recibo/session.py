@@ -60,15 +60,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` use the session's ``spark.checkpoint.dir``."""
-    root = checkpoint_root(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Make ``DataFrame.checkpoint`` use the session's checkpoint folder.
+
+    ``spark.checkpoint.dir`` is fixed when the application starts, so a
+    ``fallback`` (for tests or a single machine) can only be given to the
+    running context, and only when neither is set already.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if configured:
+            context.setCheckpointDir(configured)
+        elif fallback:
+            context.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

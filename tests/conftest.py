@@ -18,9 +18,8 @@ def spark():
     )
     spark.sparkContext.setLogLevel("ERROR")
     session.tune(spark)
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="recibo-test-"))
-    session.ensure_checkpoint_dir(spark)
+    unset = not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir()
+    session.ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="recibo-test-") if unset else None)
     yield spark
 
 
