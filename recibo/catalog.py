@@ -119,56 +119,69 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_description_code(spark: SparkSession, root: str) -> DataFrame:
+    """Description and store code of each raw row's first item cell."""
     return cells.split_description_code(_raw(spark, root))
 
 
 def parse_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity of each raw row's second item cell (digits and dots, dot as decimal point)."""
     return cells.parse_quantity(_raw(spark, root))
 
 
 def parse_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Unit of each raw row's third item cell (after the last colon, upper-cased)."""
     return cells.parse_unit(_raw(spark, root))
 
 
 def parse_item_price(spark: SparkSession, root: str) -> DataFrame:
+    """Unit price of each raw row's fourth item cell (Brazilian format)."""
     return cells.parse_item_price(_raw(spark, root))
 
 
 def parse_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Header money amounts of raw rows as numbers, sign kept."""
     return cells.parse_currency(_raw(spark, root))
 
 
 def digits_only(spark: SparkSession, root: str) -> DataFrame:
+    """Tax ids and receipt keys of raw rows reduced to their digits."""
     return cells.digits_only(_raw(spark, root))
 
 
 def normalize_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Header labels of raw rows folded to lower-case ASCII."""
     return cells.normalize_labels(_raw(spark, root))
 
 
 def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Issue times of raw rows parsed day-first into zone-less timestamps."""
     return cells.parse_timestamps(_raw(spark, root))
 
 
 def raw_file_name(spark: SparkSession, root: str) -> DataFrame:
+    """Raw file name each issue time gives (issue second plus the receipt suffix)."""
     return cells.raw_file_name(_raw(spark, root))
 
 
 def ascii_upper(spark: SparkSession, root: str) -> DataFrame:
+    """Store names of cleaned headers folded to upper-case ASCII."""
     return cells.ascii_upper_names(read_dataset_table(spark, root, "cleaned_headers"))
 
 
 # --- hash ids ---------------------------------------------------------------------
 
 def product_uid(spark: SparkSession, root: str) -> DataFrame:
+    """Hash id of each distinct (code, description) of cleaned lines."""
     return cells.product_uids(read_dataset_table(spark, root, "cleaned_items"))
 
 
 def item_uid(spark: SparkSession, root: str) -> DataFrame:
+    """Hash id of each cleaned line."""
     return cells.item_uids(read_dataset_table(spark, root, "cleaned_items"))
 
 
 def row_hash(spark: SparkSession, root: str) -> DataFrame:
+    """Generic row hash of each store's name, state and state registration."""
     return cells.store_row_hash(read_dataset_table(spark, root, "market"))
 
 
@@ -185,18 +198,22 @@ def pivot_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_valid_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed receipt file: accepted for line cleaning, or why not."""
     return cleaning.filter_valid_files(_raw(spark, root))
 
 
 def filter_valid_items(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose five item fields all parse."""
     return cleaning.filter_valid_items(_raw(spark, root))
 
 
 def filter_valid_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed file's header: accepted, or the fields missing after casting."""
     return cleaning.filter_valid_headers(_raw(spark, root))
 
 
 def index_items(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-based line number of each valid item row within its file."""
     return cleaning.index_items(_raw(spark, root))
 
 
@@ -222,34 +239,42 @@ def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_lookup_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The category workbook reduced to one row per description."""
     return model.category_lookup_dedup(read_dataset_table(spark, root, "category_lookup"))
 
 
 def distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (description, code) pairs of cleaned lines."""
     return model.distinct_products(read_dataset_table(spark, root, "cleaned_items"))
 
 
 def count_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct line ids and surplus rows of the line table."""
     return model.count_duplicate_keys(read_dataset_table(spark, root, "shopping"), "uid")
 
 
 def extract_xml_products(spark: SparkSession, root: str) -> DataFrame:
+    """Code and barcode fields of every product element of well-formed invoice XML."""
     return documents.extract_xml_products(read_dataset_table(spark, root, "invoice_xml"))
 
 
 def select_barcodes(spark: SparkSession, root: str) -> DataFrame:
+    """Valid (code, barcode) pairs of invoice products, with the cEANTrib fallback."""
     return model.select_barcodes(extract_xml_products(spark, root))
 
 
 def latest_barcode(spark: SparkSession, root: str) -> DataFrame:
+    """Per product code, the barcode of its last invoice element."""
     return model.latest_barcode(select_barcodes(spark, root))
 
 
 def join_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Products with workbook categories by exact description."""
     return model.join_categories(*_tables(spark, root, "products", "category_lookup"))
 
 
 def join_barcodes(spark: SparkSession, root: str) -> DataFrame:
+    """Products with the invoice barcode of their exact code."""
     return model.join_barcodes(read_dataset_table(spark, root, "products"), latest_barcode(spark, root))
 
 
@@ -267,18 +292,22 @@ def _page_parts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_item_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Item table rows of each receipt page, as cleaned cell texts."""
     return extract.extract_item_rows(_page_parts(spark, root))
 
 
 def extract_header_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Header label/value pairs of each receipt page."""
     return extract.extract_header_pairs(_page_parts(spark, root))
 
 
 def extract_page_key(spark: SparkSession, root: str) -> DataFrame:
+    """The printed access key text of each receipt page."""
     return extract.extract_page_key(_page_parts(spark, root))
 
 
 def zip_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Header pairs beside item rows of each page, aligned by position."""
     return extract.zip_raw_rows(_page_parts(spark, root))
 
 
@@ -289,14 +318,17 @@ def _model_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Null or repeated primary keys of the four model tables."""
     return quality.check_primary_keys(_model_tables(spark, root))
 
 
 def check_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Tax ids, states and receipt keys of the wrong length."""
     return quality.check_lengths(_model_tables(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Headers without a store and lines without a header or product."""
     return quality.check_foreign_keys(_model_tables(spark, root))
 
 
@@ -341,6 +373,7 @@ def _trusted_run(spark: SparkSession, name: str) -> tuple[TrustedPaths, MarkStor
 
 
 def trusted_market(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Trusted stores built from all cleaned headers into a new table."""
     paths, marks = _trusted_run(spark, "trusted-market")
     layers.refresh_market(spark, read_dataset_table(spark, root, "cleaned_headers"), paths.table("market"),
                           marks, batch_time)
@@ -348,6 +381,7 @@ def trusted_market(spark: SparkSession, root: str, batch_time: datetime = DEFAUL
 
 
 def trusted_headers(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Trusted receipt headers built from all cleaned headers into a new table."""
     paths, marks = _trusted_run(spark, "trusted-headers")
     layers.refresh_headers(spark, read_dataset_table(spark, root, "cleaned_headers"),
                            paths.table("nfe_information"), marks, batch_time)
@@ -355,6 +389,7 @@ def trusted_headers(spark: SparkSession, root: str, batch_time: datetime = DEFAU
 
 
 def trusted_products(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Trusted products built from cleaned lines, the workbook and invoice barcodes."""
     paths, marks = _trusted_run(spark, "trusted-products")
     barcodes = model.barcode_map(read_dataset_table(spark, root, "invoice_xml"), batch_time)
     layers.refresh_products(
@@ -365,6 +400,7 @@ def trusted_products(spark: SparkSession, root: str, batch_time: datetime = DEFA
 
 
 def trusted_items(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Trusted lines with hash ids built from cleaned lines into a new table."""
     paths, marks = _trusted_run(spark, "trusted-items")
     layers.refresh_items(spark, read_dataset_table(spark, root, "cleaned_items"), paths.table("shopping"),
                          marks, batch_time)
@@ -408,18 +444,22 @@ def _load_through(spark: SparkSession, root: str, last: str) -> DataFrame:
 
 
 def load_market(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted stores loaded into a new serving table."""
     return _load_through(spark, root, "market")
 
 
 def load_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted headers loaded into a new serving table after their stores."""
     return _load_through(spark, root, "nfe_information")
 
 
 def load_products(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted products loaded into a new serving table."""
     return _load_through(spark, root, "products")
 
 
 def load_items(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted lines loaded into a new serving table after stores, headers and products."""
     return _load_through(spark, root, "shopping")
 
 
