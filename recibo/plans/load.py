@@ -106,10 +106,23 @@ def _upsert_serving(spark: SparkSession, rows: DataFrame, spec: ServingTable, pa
     replace_table(upsert_columns(target, rows, [spec.key], spec.update_columns), path, partition_by=list(parts))
 
 
+class OrphanRowsError(RuntimeError):
+    """Raised by a strict load when rows reference parents not yet served."""
+
+
 def load_table(
-    spark: SparkSession, trusted: DataFrame, spec: ServingTable, paths: ServingPaths, marks: MarkStore
+    spark: SparkSession,
+    trusted: DataFrame,
+    spec: ServingTable,
+    paths: ServingPaths,
+    marks: MarkStore,
+    strict: bool = False,
 ) -> dict:
-    """Load one trusted table into its serving table; returns row counts."""
+    """Load one trusted table into its serving table; returns row counts.
+
+    With ``strict`` a load whose rows reference missing parents fails before
+    writing anything, instead of setting those rows aside.
+    """
     consumer = f"load_{spec.name}"
     mark = marks.get(consumer)
     new_rows = read_incremental(trusted.select(*spec.trusted_schema.fieldNames()), "updated_at", mark)
@@ -132,6 +145,8 @@ def load_table(
         checked = checked.withColumn("_orphan", F.lit(False))
     # Materialised once: it feeds the upsert, the pending set and the violations.
     checked = checked.checkpoint(eager=True)
+    if strict and not checked.filter(F.col("_orphan")).isEmpty():
+        raise OrphanRowsError(f"{spec.name}: rows reference parents that are not served yet")
 
     loadable = checked.filter(F.col("fits") & ~F.col("_orphan")).select(*spec.serving_schema.fieldNames())
     _upsert_serving(spark, loadable, spec, paths.table(spec.name))

@@ -93,3 +93,15 @@ def test_orphan_lines_wait_for_their_header(spark, small, scratch):
     still = scan_table(spark, paths.pending("shopping"), schemas.SHOPPING).count()
     distinct = tables["shopping"].select("uid").distinct().count()
     assert served + still == distinct and still < pending
+
+
+def test_strict_load_refuses_orphans(spark, small, scratch):
+    import pytest
+
+    paths = load.ServingPaths(scratch)
+    marks = MarkStore(spark, paths.marks)
+    headers = read_dataset_table(spark, small, "nfe_information")
+    with pytest.raises(load.OrphanRowsError):
+        load.load_table(spark, headers, load.NFE_INFORMATION, paths, marks, strict=True)
+    assert scan_table(spark, paths.table("nfe_information"), load.NFE_INFORMATION.serving_schema).count() == 0
+    assert marks.get("load_nfe_information") is None
