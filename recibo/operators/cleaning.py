@@ -214,16 +214,26 @@ def candidate_rows(raw: DataFrame, done_files: DataFrame | None = None) -> DataF
     return rows
 
 
-def items_of(rows: DataFrame, batch_time: datetime, trim_code: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Typed, numbered lines and rejected files of candidate rows (each file
-    at a single landing).  Returns ``(items, rejects)``."""
+def file_verdicts(rows: DataFrame) -> DataFrame:
+    """Per candidate file: its key, issue time and rejection ``reason`` (null
+    when its lines are cleaned).  One row per file, so callers may
+    materialise it cheaply and reuse it."""
     facts = file_facts(rows)
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("key_text").isNull(), F.lit("no_key"))
         .when(~F.col("has_valid_item"), F.lit("no_valid_items"))
     )
-    facts = facts.withColumn("reason", reason)
+    return facts.withColumn("reason", reason)
+
+
+def items_of(
+    rows: DataFrame, batch_time: datetime, trim_code: bool = True, verdicts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Typed, numbered lines and rejected files of candidate rows (each file
+    at a single landing).  Returns ``(items, rejects)``; ``verdicts`` may be
+    given when the caller has already computed :func:`file_verdicts`."""
+    facts = verdicts if verdicts is not None else file_verdicts(rows)
     accepted = facts.filter(F.col("reason").isNull()).select(
         "source_file", "chave_de_acesso", "reference_date"
     )
