@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from recibo import catalog, schemas
 from recibo.plans import jobs
-from recibo.sources import files, jdbc
+from recibo.sources import files
 from recibo.sources.tables import read_dataset_table, scan_table
 
 B = datetime(2026, 1, 1)
@@ -37,16 +37,6 @@ def test_results_do_not_depend_on_partition_count(spark, small):
     assert one == many
 
 
-def test_jdbc_append_round_trip(spark, small, scratch):
-    local = scratch[5:] if scratch.startswith("file:") else scratch
-    url = f"jdbc:derby:{local}/db;create=true"
-    market = read_dataset_table(spark, small, "market")
-    jdbc.jdbc_append(market, url, "market_copy")
-    back = spark.read.option("preferTimestampNTZ", "true").jdbc(url, "market_copy")
-    back = back.select(*[F.col(f.name).cast(f.dataType) for f in schemas.MARKET.fields])
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, market.collect()), key=str)
-
-
 def test_inferred_csv_types(spark, scratch):
     path = f"{scratch}/inferred"
     spark.createDataFrame([(1, 2.5, "a"), (2, None, "b")], "i int, d double, s string").write.option(

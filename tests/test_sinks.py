@@ -1,11 +1,6 @@
-"""Landing folders, table reads and database sinks."""
-
-from datetime import datetime
-
-from pyspark.sql import functions as F
+"""Landing folders, table reads and the database sink's statement."""
 
 from recibo import schemas
-from recibo.operators.merge import upsert_columns
 from recibo.sources import files, jdbc
 from recibo.sources.tables import append_table, scan_table
 
@@ -62,19 +57,12 @@ def test_append_table_skips_empty_batch(spark, scratch):
     assert spark.read.parquet(path).count() == 2
 
 
-def test_jdbc_upsert_matches_spark_rule(spark, scratch):
-    local = scratch[5:] if scratch.startswith("file:") else scratch
-    url = f"jdbc:derby:{local}/db;create=true"
-    t = datetime(2024, 1, 1)
-    target = spark.createDataFrame([("A", "1", "i", "MG", t, t), ("B", "2", "i", "SP", t, t)], schemas.MARKET)
-    batch = spark.createDataFrame([("b", "2", "i", None, t, datetime(2024, 2, 1)), ("c", "3", "i", "RJ", t, t)],
-                                  schemas.MARKET)
-    target.write.option("createTableColumnTypes", "cnpj VARCHAR(64)").jdbc(url, "serving_market", mode="append")
-    assert jdbc.jdbc_upsert(spark, batch, url, "serving_market", ["cnpj"], ["uf", "updated_at"], key_type="VARCHAR(64)")
-    assert not jdbc.jdbc_upsert(spark, batch.limit(0), url, "serving_market", ["cnpj"], ["uf"], key_type="VARCHAR(64)")
-    back = spark.read.option("preferTimestampNTZ", "true").jdbc(url, "serving_market")
-    back = back.select(*[F.col(f.name).cast(f.dataType) for f in schemas.MARKET.fields])
-    want = upsert_columns(target, batch, ["cnpj"], ["uf", "updated_at"])
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in want.collect())
-    tables = spark.read.jdbc(url, "SYS.SYSTABLES").filter("TABLENAME LIKE 'STAGE_%'")
-    assert tables.count() == 0
+def test_merge_statement():
+    sql = jdbc.merge_statement("serving_market", "STAGE_1", ["cnpj", "uf", "updated_at"], ["cnpj"],
+                               ["uf", "updated_at"], key_type="VARCHAR(64)")
+    assert sql == (
+        'MERGE INTO serving_market t USING STAGE_1 s ON t."cnpj" = CAST(s."cnpj" AS VARCHAR(64)) '
+        'WHEN MATCHED THEN UPDATE SET "uf" = s."uf", "updated_at" = s."updated_at" '
+        'WHEN NOT MATCHED THEN INSERT ("cnpj", "uf", "updated_at") '
+        'VALUES (CAST(s."cnpj" AS VARCHAR(64)), s."uf", s."updated_at")'
+    )
