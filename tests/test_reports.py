@@ -163,3 +163,25 @@ def test_scenario_rollups(scenario):
         reports.price_by_market(reports.purchases(shopping, products, headers, market))).collect()}
     assert ("0789000000011", "EMPORIO ACAI") in cheapest
     assert ("0789000000011", "MERCADO SAO JOAO") not in cheapest
+
+
+def test_purchases_with_hot_key_join_equal_broadcast(spark, odd):
+    from recibo.sources.tables import read_dataset_table
+
+    tables = [read_dataset_table(spark, odd, n) for n in ("shopping", "products", "nfe_information", "market")]
+    broadcast = reports.purchases(*tables)
+    # A zero bound forbids every broadcast, so the product join splits hot keys.
+    split = reports.purchases(*tables, broadcast_rows=0)
+    assert _norm(split.collect()) == _norm(broadcast.collect())
+
+
+def test_hot_key_join_splits_hot_keys(spark):
+    from recibo.operators.joins import hot_key_join
+
+    # Made-up lines: one product on most of them, a few others, one unmatched.
+    big = spark.createDataFrame([(i, "hot" if i % 10 else f"k{i}") for i in range(200)] + [(999, "none")],
+                                "id int, k string")
+    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(0, 200, 10)], "k string, v string")
+    got = sorted(map(tuple, hot_key_join(big, small, "k", "left", hot_share=0.1).collect()), key=str)
+    want = sorted(map(tuple, big.join(small, "k", "left").collect()), key=str)
+    assert got == want
