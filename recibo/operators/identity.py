@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recibo.operators.joins import hot_key_join, hot_keys_of
+
 
 def identity_edges(products: DataFrame) -> DataFrame:
     """``(uid, key)`` links of each product to its barcode and description."""
@@ -39,9 +41,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     labels = nodes.select("uid", F.col("uid").alias("label")).distinct().checkpoint(eager=True)
     edges = edges.checkpoint(eager=True)
+    # Keys shared by a large share of products are found once; every round
+    # joins them map-side instead of sending one key's edges to one task.
+    hot = hot_keys_of(edges, "key")
     for _ in range(max_rounds):
         key_labels = edges.join(labels, "uid").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = edges.join(key_labels, "key").groupBy("uid").agg(F.min("key_label").alias("via"))
+        via_keys = hot_key_join(edges, key_labels, "key", "inner", hot_keys=hot).groupBy("uid").agg(
+            F.min("key_label").alias("via")
+        )
         updated = (
             labels.join(via_keys, "uid", "left")
             .select("uid", "label", F.least("label", F.coalesce("via", "label")).alias("new_label"))
