@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, proven cheaply.
 
-    The check is ``limit(max_rows + 1).count()``: each partition stops reading
-    after ``max_rows + 1`` rows, so proving the bound costs at most that many
-    rows per partition, never a full scan of a large table.
+    ``take`` scans partitions a few at a time and stops as soon as
+    ``max_rows + 1`` rows are found, and the rows carry no column, so the
+    proof reads little of a large table and only tiny rows reach the driver.
     """
     if max_rows <= 0:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+        return False
+    return len(df.select(F.lit(1).alias("_")).take(max_rows + 1)) <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most
+    ``max_rows`` rows (:func:`fits_broadcast`); otherwise leave the join to
+    a shuffle, which adaptive execution can still split on skew."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def hot_keys_of(big: DataFrame, key: str, hot_share: float = 0.001) -> DataFrame:

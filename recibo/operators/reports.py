@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recibo.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, hot_key_join
+from recibo.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fits_broadcast, hot_key_join
 from recibo.schemas import MONEY, QUANTITY
 
 SUM_QUANTITY = "decimal(22,3)"
@@ -69,7 +69,7 @@ def receipt_stores(
     """
     headers = nfe_information.select("chave_de_acesso", "cnpj")
     stores = market.select("cnpj", F.col("nome").alias("mercado"), "uf")
-    if broadcast_rows > 0 and stores.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if fits_broadcast(stores, broadcast_rows):
         return headers.join(F.broadcast(stores), "cnpj", "left")
     # A few chain stores issue a large share of receipts: split those keys.
     return hot_key_join(headers, stores, "cnpj", "left")
@@ -126,7 +126,7 @@ def purchases(
         derived["mes_compra"] = F.trunc(F.to_date("reference_date"), "month")
     lines = lines.withColumns(derived)
     attributes = _product_attributes(products)
-    if broadcast_rows > 0 and attributes.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if fits_broadcast(attributes, broadcast_rows):
         with_products = lines.join(F.broadcast(attributes), "product_uid", "left")
     else:
         # Too many products to broadcast: a few products (the shopping bag)
