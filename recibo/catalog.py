@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from recibo import schemas, session
 from recibo.operators import categorize, cells, cleaning, extract, identity, merge, model, quality, reports
-from recibo.plans import incremental, jobs, layers, load, pipeline, quality_report
+from recibo.plans import incremental, jobs, layers, load, quality_report
+from recibo.plans import refresh as full_refresh
 from recibo.plans.incremental import MarkStore
 from recibo.plans.layers import TrustedPaths
 from recibo.plans.load import ServingPaths
@@ -494,7 +495,7 @@ def receipt_refresh(spark: SparkSession, root: str, batch_time: datetime = DEFAU
     """The whole run from pages, invoice XML and workbook to the serving
     tables; returns the row count of every table it wrote."""
     work = session.work_dir(spark, "receipt-refresh")
-    return pipeline.refresh(
+    return full_refresh.refresh(
         spark,
         pages=read_dataset_table(spark, root, "receipt_pages"),
         invoice_xml=read_dataset_table(spark, root, "invoice_xml"),

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from recibo import schemas, session
 from recibo.operators import reports
-from recibo.plans import pipeline
+from recibo.plans import refresh as full_refresh
 from recibo.plans.load import LOAD_BY_NAME, ServingPaths
 from recibo.sources.tables import scan_table
 
@@ -54,7 +54,7 @@ def test_pages_to_reports(spark):
         [("CAFÉ 500G", "CAFE", "SERRA", "MERCEARIA", "MATINAIS"), ("BANANA PRATA", "FRUTA", None, "HORTIFRUTI", "FRUTAS")],
         schemas.CATEGORY_LOOKUP,
     )
-    counts = {r[0]: r[1] for r in pipeline.refresh(spark, pages, xml, lookup, root, datetime(2026, 1, 1)).collect()}
+    counts = {r[0]: r[1] for r in full_refresh.refresh(spark, pages, xml, lookup, root, datetime(2026, 1, 1)).collect()}
     assert counts["serving.market"] == 2 and counts["serving.nfe_information"] == 3
     assert counts["serving.products"] == 3 and counts["serving.shopping"] == 5
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from recibo import schemas, session
-from recibo.plans import pipeline
+from recibo.plans import refresh as full_refresh
 from recibo.plans.layers import TrustedPaths
 from recibo.plans.load import LOAD_ORDER, ServingPaths
 from recibo.sources.tables import read_dataset_table, scan_table
@@ -33,8 +33,8 @@ def test_refresh_twice_changes_nothing(spark, small):
         lookup=read_dataset_table(spark, small, "category_lookup"),
         root=root,
     )
-    counts = {r["table"]: r["n_rows"] for r in pipeline.refresh(spark, batch_time=datetime(2026, 1, 1), **args).collect()}
+    counts = {r["table"]: r["n_rows"] for r in full_refresh.refresh(spark, batch_time=datetime(2026, 1, 1), **args).collect()}
     assert counts["serving.shopping"] > 0 and counts["serving.market"] > 0
     first = _snapshot(spark, root)
-    pipeline.refresh(spark, batch_time=datetime(2026, 1, 2), **args).collect()
+    full_refresh.refresh(spark, batch_time=datetime(2026, 1, 2), **args).collect()
     assert _snapshot(spark, root) == first
