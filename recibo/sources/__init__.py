@@ -1,0 +1 @@
+"""Reading and writing tables, landing folders, documents and databases."""

@@ -1,0 +1 @@
+"""Structured Streaming ingest with checkpoints and replay-safe writes."""
