@@ -45,3 +45,22 @@ def test_parsers_match_rules(spark, cells):
     ).collect()
     for r in rows:
         assert (r["q"], r["p"], r["m"], r["u"]) == (quantity(r["c"]), price(r["c"]), currency(r["c"]), unit(r["c"]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from("abc"), st.integers(min_value=0, max_value=500)), min_size=1, max_size=120,
+             unique=True),
+    st.integers(min_value=1, max_value=40),
+)
+def test_chunked_numbering_equals_plain_rank(spark, rows, chunk):
+    from recibo.operators.numbering import number_within
+
+    df = spark.createDataFrame(rows, "g string, pos long")
+    got = {(r["g"], r["pos"]): r["i"] for r in
+           number_within(df, "g", "pos", "i", chunk=F.floor(F.col("pos") / chunk)).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        for i, p in enumerate(sorted(p for gg, p in rows if gg == g)):
+            want[(g, p)] = i
+    assert got == want
