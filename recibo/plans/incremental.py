@@ -24,6 +24,9 @@ from recibo.operators.joins import bounded_broadcast
 from recibo.operators.merge import merge_upsert
 from recibo.sources.tables import append_table, replace_table, scan_table, table_exists
 
+# A mark before every stamp: reading after it reads the whole table.
+EARLIEST = datetime(1, 1, 1)
+
 MARKS_SCHEMA = StructType(
     [
         StructField("consumer", StringType()),
@@ -51,6 +54,11 @@ class MarkStore:
         )
         return row["mark"] if row else None
 
+    def reset(self, consumer: str) -> None:
+        """Make the consumer read everything again on its next run (a full
+        refresh), by recording the earliest possible mark."""
+        self.set(consumer, EARLIEST)
+
     def set(self, consumer: str, mark: datetime) -> None:
         """Record a new mark for the consumer."""
         last = self._rows().agg(F.max("seq").alias("seq")).first()["seq"]

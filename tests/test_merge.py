@@ -105,3 +105,15 @@ def test_strict_load_refuses_orphans(spark, small, scratch):
         load.load_table(spark, headers, load.NFE_INFORMATION, paths, marks, strict=True)
     assert scan_table(spark, paths.table("nfe_information"), load.NFE_INFORMATION.serving_schema).count() == 0
     assert marks.get("load_nfe_information") is None
+
+
+def test_reset_mark_rebuilds_the_table(spark, small, scratch):
+    items = read_dataset_table(spark, small, "cleaned_items")
+    marks, target = MarkStore(spark, f"{scratch}/marks"), f"{scratch}/shopping"
+    layers.refresh_items(spark, items, target, marks, datetime(2026, 1, 1))
+    before = scan_table(spark, target, schemas.SHOPPING).count()
+    marks.reset("trusted_shopping")
+    layers.refresh_items(spark, items, target, marks, datetime(2026, 2, 1))
+    rebuilt = scan_table(spark, target, schemas.SHOPPING)
+    assert rebuilt.count() == before
+    assert {r[0] for r in rebuilt.select("created_at").distinct().collect()} == {datetime(2026, 2, 1)}
