@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recibo import session
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
@@ -17,6 +19,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a compressed table in the shared work folder.
+
+    Cuts the lineage like a checkpoint and takes less room for many columns.
+    """
+    path = session.work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def row_flags(flags: DataFrame, keys: list[str], position: str) -> DataFrame:
     """``keys, bits``: the flagged positions of each key as a dense bit array.
 

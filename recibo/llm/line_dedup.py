@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recibo.llm.columns import is_flagged, let, row_flags
+from recibo.llm.columns import is_flagged, let, row_flags, written
 
 # Sums of word-pair hashes are kept below this prime, so they cannot overflow.
 _PRIME = (1 << 61) - 1
@@ -115,9 +115,9 @@ def _one_word_apart(a: Column, b: Column) -> Column:
 
 def _near_copies(docs: DataFrame, firsts: DataFrame, id: str, text: str) -> DataFrame:
     """``h1, h2`` of the lines that have an earlier line one word apart."""
-    halves = firsts.select(*_LINE, "first", F.explode("halves").alias("half"))
+    halves = firsts.select("h1", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).filter("a != b").select("half")
-    asked = halves.join(shared, "half", "left_semi").select("first.*").distinct()
+    asked = firsts.join(halves.join(shared, "half", "left_semi").select("h1").distinct(), "h1").select("first.*")
     # The texts of those lines, each read where it stands first.
     asked = row_flags(asked, _DOC, "at").withColumnsRenamed({"_id": "of", "_version": "of_version"})
     rows = docs.select(F.col(id).alias("_id"), F.xxhash64(text).alias("_version"), F.col(text).alias("text"))
@@ -152,11 +152,11 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     their text are told apart.
     """
     # Order in the corpus: by id (null first), then by place in the text.
-    firsts = (
+    firsts = written(
         _lines(docs, id, text, least_chars)
         .groupBy(*_LINE)
-        .agg(F.min(F.struct(*_DOC, "at")).alias("first"), F.any_value(_halves(F.col("line"))).alias("halves"))
-        .checkpoint()
+        .agg(F.min(F.struct(*_DOC, "at")).alias("first"), F.any_value(_halves(F.col("line"))).alias("halves")),
+        "lines",
     )
     near = _near_copies(docs, firsts, id, text).withColumn("near", F.lit(True))
     kept = firsts.select(*_LINE, "first").join(near, _LINE, "left")
