@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recibo import session
-from recibo.llm import decontaminate, language, licences, line_dedup, mixing, neighbours, simhash, warc
+from recibo.llm import decontaminate, language, licences, line_dedup, mixing, neighbours, repeats, simhash, warc
 from recibo.sources.tables import read_dataset_table
 
 # Shares at which sources are mixed, dealt out in turn by source name.
@@ -70,3 +70,9 @@ def unique_lines(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licences that documents carry in a line or as their whole text."""
     return licences.find_licences(_table(spark, root, "documents"), licences.licence_templates(spark))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice."""
+    cut = repeats.remove_repeats(_table(spark, root, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
