@@ -71,7 +71,7 @@ def _record(row, date: str) -> bytes:
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", level: int = 1) -> DataFrame:
+def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", level: int = 6) -> DataFrame:
     """Write ``records`` (from :func:`plan_records`) as one gzip stream per task.
 
     Returns the written ``archive`` paths.  ``date`` stamps every record.
