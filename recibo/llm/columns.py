@@ -19,14 +19,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a compressed table in the shared work folder.
 
-    Cuts the lineage like a checkpoint and takes less room for many columns.
+    Cuts the lineage like a checkpoint, takes less room for many columns, and
+    frees the shuffle files that led to it as soon as it is written.
     """
-    path = session.work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path, before = session.work_dir(spark, name), spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_flags(flags: DataFrame, keys: list[str], position: str) -> DataFrame:

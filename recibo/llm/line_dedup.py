@@ -122,12 +122,12 @@ def _near_copies(docs: DataFrame, firsts: DataFrame, id: str, text: str) -> Data
     asked = row_flags(asked, _DOC, "at").withColumnsRenamed({"_id": "of", "_version": "of_version"})
     rows = docs.select(F.col(id).alias("_id"), F.xxhash64(text).alias("_version"), F.col(text).alias("text"))
     rows = rows.join(asked, F.col("_id").eqNullSafe(F.col("of")) & (F.col("_version") == F.col("of_version")))
-    found = (
+    found = written(
         rows.select(*_DOC, "bits", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .filter(is_flagged(F.col("bits"), F.col("at")))
         .select(F.struct(*_DOC, "at").alias("first"), F.trim(F.lower("line")).alias("line"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "near-lines",
     )
     keyed = found.select("first", F.explode(_deletion_keys(F.col("line"))).alias("k")).select("first", "k.key", "k.role")
     earliest = keyed.groupBy("key").agg(
@@ -158,7 +158,7 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
         .agg(F.min(F.struct(*_DOC, "at")).alias("first"), F.any_value(_halves(F.col("line"))).alias("halves")),
         "lines",
     )
-    near = _near_copies(docs, firsts, id, text).withColumn("near", F.lit(True))
+    near = written(_near_copies(docs, firsts, id, text), "near-copies").withColumn("near", F.lit(True))
     kept = firsts.select(*_LINE, "first").join(near, _LINE, "left")
     lines = _lines(docs, id, text, least_chars).select(*_DOC, "at", *_LINE)
     return lines.join(kept, _LINE).filter(F.col("near") | (F.struct(*_DOC, "at") != F.col("first"))).select(*_DOC, "at")
@@ -175,9 +175,8 @@ def remove_repeated_lines(
     Null texts stay null, and a text that loses all its lines becomes empty.
     Repeated rows count as one document and lose the same lines.
     """
-    removed = row_flags(repeated_lines(docs, id, text, least_chars), _DOC, "at").withColumnsRenamed(
-        {"_id": "_of", "_version": "_of_version", "bits": "_bits"}
-    )
+    flags = written(row_flags(repeated_lines(docs, id, text, least_chars), _DOC, "at"), "removed-lines")
+    removed = flags.withColumnsRenamed({"_id": "_of", "_version": "_of_version", "bits": "_bits"})
     same = docs[id].eqNullSafe(F.col("_of")) & (F.xxhash64(docs[text]) == F.col("_of_version"))
     kept = F.filter(F.split(docs[text], "\n"), lambda line, i: ~is_flagged(F.col("_bits"), i))
     joined = docs.join(removed, same, "left")

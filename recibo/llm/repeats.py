@@ -369,7 +369,7 @@ def remove_repeats(
     rule = Rule(length, anchor)
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     spans = repeated_spans(rows.select("row", "text").filter(F.octet_length("text") >= length), rule, crowd)
-    cuts = spans.groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("cuts"))
+    cuts = written(spans.groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("cuts")), "cuts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
