@@ -52,6 +52,11 @@ def price_by_market(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_by_market(_purchase_prices(spark, root))
 
 
+def savings_per_receipt(spark: SparkSession, root: str) -> DataFrame:
+    """What each receipt cost, and what it would cost at the lowest latest prices of any store."""
+    return reports.savings_per_receipt(*_tables(spark, root, "shopping", "products", "nfe_information", "market"))
+
+
 def price_trend_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Monthly price range of each product across all stores."""
     rows = reports.purchases(
@@ -280,10 +285,12 @@ def join_barcodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_barcodes(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """Products with barcodes from invoice XML set where missing or different."""
+    """A serving copy of the products with barcodes from invoice XML set where missing or different."""
     barcodes = model.barcode_map(read_dataset_table(spark, root, "invoice_xml"), batch_time)
     out = model.backfill_barcodes(read_dataset_table(spark, root, "products"), barcodes, batch_time)
-    return out.select("uid", "codigo", "ean", "updated_at", "changed")
+    serving = f"{session.work_dir(spark, 'backfill')}/products"
+    out.write.parquet(serving)
+    return spark.read.parquet(serving).select("uid", "codigo", "ean", "updated_at", "changed")
 
 
 # --- page extraction ---------------------------------------------------------------------------

@@ -19,11 +19,11 @@ CODE_MARKER = "(Código:"
 DESCRIPTION_QUOTES = '"“”'
 
 # An unsigned decimal number with at most one decimal point.
-_UNSIGNED_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_UNSIGNED_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # The same with an optional sign.
-_SIGNED_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_SIGNED_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Day-first issue time, d/M/yyyy H:m:s, each part padded or not.
-_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _number_or_null(text: Column, pattern: str) -> Column:

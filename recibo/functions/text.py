@@ -27,13 +27,13 @@ _LATIN_EXTRAS = {
 def _build_fold_tables() -> tuple[str, str, dict[str, str]]:
     """Derive the accent-folding tables from Unicode decompositions.
 
-    Every letter of Latin-1 Supplement and Latin Extended-A/B whose
-    compatibility decomposition starts with ASCII letters folds to those
+    Every letter of Latin-1 Supplement, Latin Extended-A/B and Latin Extended
+    Additional whose compatibility decomposition starts with ASCII letters folds to those
     letters (so ``º`` gives ``o`` and ``ª`` gives ``a``).  One-to-one pairs go
     to ``translate``; one-to-many pairs go to ``replace``.
     """
     src, dst, multi = [], [], {}
-    for cp in range(0xAA, 0x250):
+    for cp in (*range(0xAA, 0x250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         if ch in _LATIN_EXTRAS:
             continue
@@ -68,13 +68,13 @@ def fold_ascii(c: Column) -> Column:
     """Map accented Latin letters to their ASCII base letters.
 
     Composed and decomposed input give the same result: precomposed letters
-    are translated, and any remaining combining marks are deleted.  Other
-    characters pass through unchanged.
+    are translated, and combining marks after a Latin letter are deleted.
+    Other characters, with their marks, pass through unchanged.
     """
     out = F.translate(c, _FOLD_FROM, _FOLD_TO)
     for ch, base in _FOLD_MULTI.items():
         out = F.replace(out, F.lit(ch), F.lit(base))
-    return F.regexp_replace(out, r"\p{M}+", "")
+    return F.regexp_replace(out, r"(?<=\p{IsLatin})\p{M}+", "")
 
 
 def ascii_upper(c: Column) -> Column:

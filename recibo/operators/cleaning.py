@@ -127,7 +127,10 @@ def number_items(items: DataFrame) -> DataFrame:
 
 
 def index_items(raw: DataFrame) -> DataFrame:
-    return number_items(filter_valid_items(raw)).select("source_file", "row_pos", "item_index")
+    """Per valid item row, how many valid rows of its file stand before it."""
+    return number_within(filter_valid_items(raw), "source_file", "row_pos", "item_index", ties=True).select(
+        "source_file", "row_pos", "item_index"
+    )
 
 
 def stamp_audit(df: DataFrame, batch_time: datetime, source_file: str | None = None) -> DataFrame:
@@ -208,10 +211,11 @@ def new_files_only(raw: DataFrame, target: DataFrame) -> DataFrame:
 def candidate_rows(raw: DataFrame, done_files: DataFrame | None = None) -> DataFrame:
     """Rows of landed receipt files at their latest landing, without the
     files listed in ``done_files`` (a ``source_file`` column)."""
-    rows = latest_landing(receipt_files(raw))
+    rows = receipt_files(raw)
     if done_files is not None:
+        # Before the latest landing is sought, so old landings are not shuffled for it.
         rows = rows.join(done_files.select("source_file").distinct(), "source_file", "left_anti")
-    return rows
+    return latest_landing(rows)
 
 
 def file_verdicts(rows: DataFrame) -> DataFrame:

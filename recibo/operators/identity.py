@@ -6,11 +6,8 @@ one side, identifier keys (``e:<barcode>``, ``d:<description>``) on the
 other -- so a key shared by a million products is one node with a million
 edges, never a million-squared list of product pairs.
 
-Components are found by min-label propagation: every product starts with
-its own id; each round a key takes the least label of its products and a
-product the least label of its keys.  Both steps are grouped minimums
-(partial aggregates, safe on hot keys), and each round's labels are
-checkpointed to cut the lineage.  Rounds repeat until no label changes.
+Components are found by star contraction (:mod:`recibo.operators.components`),
+in rounds that grow with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -18,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recibo.operators.joins import hot_key_join, hot_keys_of
+from recibo.operators.components import connected_components
+
+# Sorts keys after every product id, so a group's least node is a product.
+_KEY_MARK = "\U0010ffff"
 
 
 def identity_edges(products: DataFrame) -> DataFrame:
@@ -32,37 +32,15 @@ def identity_edges(products: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Least node id of each node's component in a bipartite node/key graph.
-
-    ``nodes`` has ``uid``; ``edges`` has ``uid, key``.  Raises if the labels
-    have not settled after ``max_rounds`` rounds rather than return a partial
-    answer.
-    """
-    labels = nodes.select("uid", F.col("uid").alias("label")).distinct().checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
-    # Keys shared by a large share of products are found once; every round
-    # joins them map-side instead of sending one key's edges to one task.
-    hot = hot_keys_of(edges, "key")
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "uid").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = hot_key_join(edges, key_labels, "key", "inner", hot_keys=hot).groupBy("uid").agg(
-            F.min("key_label").alias("via")
-        )
-        updated = (
-            labels.join(via_keys, "uid", "left")
-            .select("uid", "label", F.least("label", F.coalesce("via", "label")).alias("new_label"))
-            .checkpoint(eager=True)
-        )
-        if updated.filter(F.col("new_label") < F.col("label")).isEmpty():
-            return updated.select("uid", F.col("new_label").alias("group_id"))
-        labels = updated.select("uid", F.col("new_label").alias("label"))
-    raise RuntimeError(f"product groups did not settle within {max_rounds} rounds")
-
-
-def product_identity_groups(products: DataFrame, max_rounds: int = 100) -> DataFrame:
+def product_identity_groups(products: DataFrame) -> DataFrame:
     """``uid, group_id, group_size``: group_id is the least uid (code-point
     order) of the component; a product linked to nothing is its own group."""
-    groups = connected_components(products.select("uid"), identity_edges(products), max_rounds)
+    edges = identity_edges(products).withColumn("key", F.concat(F.lit(_KEY_MARK), "key"))
+    linked = connected_components(edges, "uid", "key")
+    groups = (
+        products.select("uid").distinct()
+        .join(linked.withColumnRenamed("node", "uid"), "uid", "left")
+        .select("uid", F.coalesce("component", "uid").alias("group_id"))
+    )
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("uid", "group_id", "group_size")

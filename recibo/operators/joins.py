@@ -28,40 +28,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     ``max_rows`` rows (:func:`fits_broadcast`); otherwise leave the join to
     a shuffle, which adaptive execution can still split on skew."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def hot_keys_of(big: DataFrame, key: str, hot_share: float = 0.001) -> DataFrame:
-    """Keys holding more than ``hot_share`` of ``big``'s rows (at most
-    ``1 / hot_share`` of them), counted with a partial aggregate and
-    materialised so callers can reuse them."""
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("t")).first()["t"] or 0
-    return counts.filter(F.col("_n") > F.lit(hot_share * total)).select(key).checkpoint(eager=True)
-
-
-def hot_key_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "left",
-    hot_share: float = 0.001,
-    hot_keys: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``big`` to ``small`` on ``key`` when ``small`` is too large to
-    broadcast, without sending a hot key's rows to one task.
-
-    Keys holding more than ``hot_share`` of ``big``'s rows are counted with a
-    partial aggregate; there are at most ``1 / hot_share`` of them, a proven
-    bound, so their ``small`` rows are broadcast and joined map-side.  All
-    other keys take an ordinary shuffle join.  ``small`` must hold at most one
-    row per key, as a dimension does.  ``hot_keys`` (from :func:`hot_keys_of`)
-    may be passed when several joins share them.
-    """
-    if how not in ("left", "inner"):
-        raise ValueError("hot_key_join supports left and inner joins")
-    hot_keys = F.broadcast(hot_keys if hot_keys is not None else hot_keys_of(big, key, hot_share))
-    # At most 1 / hot_share keys, one small row each: bounded by construction.
-    hot_rows = F.broadcast(small.join(hot_keys, key, "left_semi"))
-    joined_hot = big.join(hot_keys, key, "left_semi").join(hot_rows, key, how)
-    joined_cold = big.join(hot_keys, key, "left_anti").join(small, key, how)
-    return joined_hot.unionByName(joined_cold)

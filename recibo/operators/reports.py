@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recibo.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fits_broadcast, hot_key_join
 from recibo.schemas import MONEY, QUANTITY
 
 SUM_QUANTITY = "decimal(22,3)"
@@ -59,9 +58,7 @@ def with_serving_amounts(lines: DataFrame) -> DataFrame:
     ).withColumn("valor_total_item", F.col("quantidade") * F.col("valor_unitario"))
 
 
-def receipt_stores(
-    nfe_information: DataFrame, market: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def receipt_stores(nfe_information: DataFrame, market: DataFrame) -> DataFrame:
     """One row per receipt key with its store's tax id, name and state.
 
     Receipt keys and tax ids are the primary keys of their tables (see
@@ -69,10 +66,9 @@ def receipt_stores(
     """
     headers = nfe_information.select("chave_de_acesso", "cnpj")
     stores = market.select("cnpj", F.col("nome").alias("mercado"), "uf")
-    if fits_broadcast(stores, broadcast_rows):
-        return headers.join(F.broadcast(stores), "cnpj", "left")
-    # A few chain stores issue a large share of receipts: split those keys.
-    return hot_key_join(headers, stores, "cnpj", "left")
+    # A few chain stores issue a large share of receipts; adaptive execution
+    # broadcasts the stores by their real size or splits those keys.
+    return headers.join(stores, "cnpj", "left")
 
 
 def _product_attributes(products: DataFrame) -> DataFrame:
@@ -93,7 +89,6 @@ def purchases(
     products: DataFrame,
     nfe_information: DataFrame,
     market: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     columns: tuple[str, ...] = PURCHASE_COLUMNS,
 ) -> DataFrame:
     """Flat purchase view: each line left-joined to product, header and store.
@@ -125,16 +120,9 @@ def purchases(
     if "mes_compra" in wanted:
         derived["mes_compra"] = F.trunc(F.to_date("reference_date"), "month")
     lines = lines.withColumns(derived)
-    attributes = _product_attributes(products)
-    if fits_broadcast(attributes, broadcast_rows):
-        with_products = lines.join(F.broadcast(attributes), "product_uid", "left")
-    else:
-        # Too many products to broadcast: a few products (the shopping bag)
-        # are on a large share of lines, so those keys are joined map-side.
-        with_products = hot_key_join(lines, attributes, "product_uid", "left")
     return (
-        with_products
-        .join(receipt_stores(nfe_information, market, broadcast_rows), "chave_de_acesso", "left")
+        lines.join(_product_attributes(products), "product_uid", "left")
+        .join(receipt_stores(nfe_information, market), "chave_de_acesso", "left")
         .select(*columns)
     )
 
@@ -265,7 +253,7 @@ def price_trend_by_product(purchase_rows: DataFrame) -> DataFrame:
 
 
 def spend_by_category(
-    shopping: DataFrame, products: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    shopping: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Lines, total quantity and exact spend per (categoria, tipo_produto).
 
@@ -283,7 +271,7 @@ def spend_by_category(
     )
     categories = products.select(F.col("uid").alias("product_uid"), "categoria", "tipo_produto")
     return (
-        per_product.join(bounded_broadcast(categories, broadcast_rows), "product_uid", "left")
+        per_product.join(categories, "product_uid", "left")
         .groupBy("categoria", "tipo_produto")
         .agg(
             F.sum("_n").alias("itens"),
@@ -323,7 +311,6 @@ def monthly_spend(
     shopping: DataFrame,
     nfe_information: DataFrame,
     market: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Distinct receipts and exact spend per (month, store name).
 
@@ -333,7 +320,7 @@ def monthly_spend(
     """
     return (
         _receipt_month_spend(shopping)
-        .join(receipt_stores(nfe_information, market, broadcast_rows), "chave_de_acesso", "left")
+        .join(receipt_stores(nfe_information, market), "chave_de_acesso", "left")
         .groupBy("mes_compra", "mercado")
         .agg(
             F.count("chave_de_acesso").alias("notas"),
@@ -347,7 +334,6 @@ def approx_monthly_receipts(
     nfe_information: DataFrame,
     market: DataFrame,
     rsd: float = 0.01,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Monthly spend with a HyperLogLog++ estimate of distinct receipts.
 
@@ -357,7 +343,7 @@ def approx_monthly_receipts(
     """
     return (
         _receipt_month_spend(shopping)
-        .join(receipt_stores(nfe_information, market, broadcast_rows), "chave_de_acesso", "left")
+        .join(receipt_stores(nfe_information, market), "chave_de_acesso", "left")
         .groupBy("mes_compra", "mercado")
         .agg(
             F.approx_count_distinct("chave_de_acesso", rsd).cast("long").alias("notas_aprox"),
@@ -496,3 +482,33 @@ w AS (
 SELECT produto, mercado, preco_min, compras, ultima_compra, n_mercados
 FROM w WHERE preco_min = best
 """
+
+
+def savings_per_receipt(
+    shopping: DataFrame, products: DataFrame, nfe_information: DataFrame, market: DataFrame
+) -> DataFrame:
+    """What each receipt cost against the same products at today's best prices.
+
+    A store's latest price of a product is the one of its last purchase there
+    (the lowest if several tie).  ``menor_custo`` takes each product at the
+    lowest of these over all stores; ``economia`` is what that would save.
+    Prices come down to one row per product before they meet the receipts.
+    """
+    lines = purchases(
+        shopping, products, nfe_information, market,
+        ("chave_de_acesso", "descricao", "ean", "mercado", "reference_date", "quantidade", "valor_unitario", "valor_total_item"),
+    ).withColumn("produto", _product_key())
+    latest = lines.groupBy("produto", "mercado").agg(
+        F.max(F.struct("reference_date", (-F.col("valor_unitario")).alias("minus_price"))).alias("last")
+    )
+    best = latest.groupBy("produto").agg((-F.max("last.minus_price")).cast(MONEY).alias("best_price"))
+    bought = lines.groupBy("chave_de_acesso", "produto").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantidade").alias("amount"), F.sum("valor_total_item").alias("paid")
+    )
+    cost = F.sum(F.col("amount").cast(SUM_QUANTITY) * F.col("best_price")).cast(SUM_SPEND)
+    return (
+        bought.join(best, "produto", "left")
+        .groupBy("chave_de_acesso")
+        .agg(F.sum("n").alias("itens"), F.sum("paid").cast(SUM_SPEND).alias("valor_pago"), cost.alias("menor_custo"))
+        .withColumn("economia", (F.col("valor_pago") - F.col("menor_custo")).cast(SUM_SPEND))
+    )

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +97,12 @@ def touched_partitions(
     those partitions.
     """
     values = bounded_broadcast(batch.select(*partitions).distinct())
-    return target.join(values, list(partitions), "left_semi")
+    touched = target.join(values, list(partitions), "left_semi")
+    # An equality never matches the partition of null values.
+    unset = reduce(or_, [F.col(p).isNull() for p in partitions])
+    nulls = values.filter(unset).withColumnsRenamed({p: f"_{p}" for p in partitions})
+    same = reduce(and_, [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in partitions])
+    return touched.unionByName(target.filter(unset).join(nulls, same, "left_semi"))
 
 
 def merge_into_table(

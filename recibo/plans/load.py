@@ -82,7 +82,7 @@ def _with_parent_flags(rows: DataFrame, spark: SparkSession, spec: ServingTable,
         table = LOAD_BY_NAME[parent]
         served = (
             scan_table(spark, paths.table(parent), table.serving_schema, [parent_key])
-            .select(F.col(parent_key).alias(col)).distinct().withColumn(f"_p{i}", F.lit(True))
+            .select(F.col(parent_key).alias(col)).withColumn(f"_p{i}", F.lit(True))
         )
         rows = rows.join(served, col, "left")
         orphan = orphan | (F.col(col).isNotNull() & F.col(f"_p{i}").isNull())

@@ -93,24 +93,36 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Node("#document", {})
         self.stack = [self.root]
+        self._in_text = False  # the parser hands over one text node in pieces
 
     def handle_starttag(self, tag, attrs):
+        self._in_text = False
         node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs})
         self.stack[-1].children.append(node)
         if tag not in _VOID:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        self._in_text = False
         self.stack[-1].children.append(_Node(tag, {k: (v or "") for k, v in attrs}))
 
+    def handle_comment(self, data):
+        self._in_text = False
+
     def handle_endtag(self, tag):
+        self._in_text = False
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        siblings = self.stack[-1].children
+        if self._in_text:
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+        self._in_text = True
 
 
 def _first_with(root: _Node, tag: str, attr: str, value: str) -> _Node | None:
@@ -222,12 +234,12 @@ def page_parts(pages: DataFrame) -> DataFrame:
 
 def parse_invoice_xml(content: bytes | None) -> list[dict] | None:
     """Code and barcode fields of every NF-e ``prod`` element, or None when
-    the document is not well-formed XML."""
+    the document is not well-formed XML or its encoding cannot be read."""
     if content is None:
         return None
     try:
         root = ET.fromstring(content)
-    except ET.ParseError:
+    except (ET.ParseError, LookupError, ValueError):
         return None
     ns = "{" + NFE_NAMESPACE + "}"
     return [

@@ -32,12 +32,33 @@ def test_clean_items_matches_rules(raw):
     assert items.filter((F.col("created_at") != B) | (F.col("updated_at") != B)).isEmpty()
 
 
-def test_clean_headers_matches_rules(raw):
-    folder, df = raw
-    headers, _ = cleaning.clean_headers(df, B)
-    cols = [f.name for f in schemas.CLEANED_HEADERS.fields if f.name not in ("created_at", "updated_at")]
-    got = [tuple(r) for r in headers.select(*cols).collect()]
-    assert _sorted(got) == _sorted(ref.clean_headers([r.asDict() for r in df.collect()]))
+# Headers as landed, made up for the test, with the row that each must give.
+HEADER_PAIRS = [
+    ("Nome / Razão Social", " Mercado São João "), ("CNPJ", "12.345.678/0001-90"), ("Inscrição Estadual", "123"),
+    ("UF", "sp"), ("Destino da Operação", "1 - Interna"), ("Consumidor Final", "1 - Sim"),
+    ("Presença do Comprador", "1 - Presencial"), ("Modelo", "65"), ("Série", "1"), ("Número", "77"),
+    ("Data Emissão", "5/3/2024 09:08:07"), ("Valor Total do Serviço", "R$ 1.234,50"),
+    ("Base de Cálculo ICMS", "-10,00"), ("Valor ICMS", "0,00"), ("Protocolo", "135"), ("Chave de Acesso", "3524 " * 11),
+]
+
+
+def test_clean_headers_of_written_files(spark):
+    changes = {
+        "ok-shopping.csv": {}, "plain-shopping.csv": {"Série": None}, "bad-date-shopping.csv": {"Data Emissão": "31/02/2024 10:00:00"},
+        "word-shopping.csv": {"Valor ICMS": "isento"}, "other.csv": {},
+    }
+    rows = [
+        (name, i, label, change.get(label, value), None, None, None, None, B)
+        for name, change in changes.items() for i, (label, value) in enumerate(HEADER_PAIRS)
+    ]
+    raw = spark.createDataFrame(rows, schemas.RAW_RECEIPT_ROWS)
+    got = [r.asDict() for r in cleaning.clean_headers(raw, B)[0].collect()]
+    assert [r["source_file"] for r in got] == ["ok-shopping.csv"]
+    want = {
+        "cnpj": "12345678000190", "numero": 77, "data_emissao": datetime(2024, 3, 5, 9, 8, 7), "valor_total": 1234.5,
+        "base_de_calculo_icms": -10.0, "valor_icms": 0.0, "chave_de_acesso": "3524" * 11, "uf": "sp", "created_at": B,
+    }
+    assert {k: got[0][k] for k in want} == want
 
 
 def test_file_reasons_match_rules(raw):

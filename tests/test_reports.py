@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from recibo import catalog
 from recibo.operators import reports
@@ -165,23 +166,17 @@ def test_scenario_rollups(scenario):
     assert ("0789000000011", "MERCADO SAO JOAO") not in cheapest
 
 
-def test_purchases_with_hot_key_join_equal_broadcast(spark, odd):
-    from recibo.sources.tables import read_dataset_table
-
-    tables = [read_dataset_table(spark, odd, n) for n in ("shopping", "products", "nfe_information", "market")]
-    broadcast = reports.purchases(*tables)
-    # A zero bound forbids every broadcast, so the product join splits hot keys.
-    split = reports.purchases(*tables, broadcast_rows=0)
-    assert _norm(split.collect()) == _norm(broadcast.collect())
-
-
-def test_hot_key_join_splits_hot_keys(spark):
-    from recibo.operators.joins import hot_key_join
-
-    # Made-up lines: one product on most of them, a few others, one unmatched.
-    big = spark.createDataFrame([(i, "hot" if i % 10 else f"k{i}") for i in range(200)] + [(999, "none")],
-                                "id int, k string")
-    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(0, 200, 10)], "k string, v string")
-    got = sorted(map(tuple, hot_key_join(big, small, "k", "left", hot_share=0.1).collect()), key=str)
-    want = sorted(map(tuple, big.join(small, "k", "left").collect()), key=str)
-    assert got == want
+def test_savings_per_receipt(spark):
+    # Made-up receipts: bread got cheaper at the other store, milk dearer everywhere.
+    day = lambda d: datetime(2024, 1, d)
+    lines = [
+        ("l1", "p1", "BREAD", 2.0, 3.0, day(1), "r1"), ("l2", "p2", "MILK", 1.0, 4.0, day(1), "r1"),
+        ("l3", "p1", "BREAD", 1.0, 2.5, day(2), "r2"), ("l3", "p1", "BREAD", 1.0, 2.5, day(2), "r2"),
+        ("l4", "p2", "MILK", 1.0, 5.0, day(3), "r3"),
+    ]
+    shopping = spark.createDataFrame(lines, "uid string, product_uid string, descricao string, quantidade double, valor_unitario double, reference_date timestamp_ntz, chave_de_acesso string").withColumns({"codigo": F.lit("1"), "unidade": F.lit("UN")})
+    products = spark.createDataFrame([("p1", "789"), ("p2", "")], "uid string, ean string").withColumns({c: F.lit(None).cast("string") for c in ("tipo_produto", "marca", "categoria", "sub_categoria")})
+    headers = spark.createDataFrame([("r1", "a"), ("r2", "b"), ("r3", "a")], "chave_de_acesso string, cnpj string")
+    market = spark.createDataFrame([("a", "A", "SP"), ("b", "B", "SP")], "cnpj string, nome string, uf string")
+    got = {r[0]: tuple(map(float, r[1:])) for r in reports.savings_per_receipt(shopping, products, headers, market).collect()}
+    assert got == {"r1": (2, 10.0, 10.0, 0.0), "r2": (1, 2.5, 2.5, 0.0), "r3": (1, 5.0, 5.0, 0.0)}
