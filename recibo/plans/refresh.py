@@ -2,8 +2,9 @@
 
 Order matters and is fixed here: land pages, clean lines and headers,
 merge barcodes (before products, which read them), refresh the four trusted
-tables, then load serving tables parents first.  Every step is incremental,
-so running the refresh again with no new input changes no table.
+tables, then load serving tables parents first.  Pages and invoices are
+parsed on every run; all later steps read only what is new, so running the
+refresh again with no new input changes no table.
 """
 
 from __future__ import annotations
