@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recibo import schemas, session
-from recibo.operators import categorize, cells, cleaning, extract, identity, merge, model, quality, reports
+from recibo.operators import (
+    categorize, cells, cleaning, extract, identity, merge, model, price_history, quality, receipt_checks, reports,
+)
 from recibo.plans import incremental, jobs, layers, load, quality_report
 from recibo.plans import refresh as full_refresh
 from recibo.plans.incremental import MarkStore
@@ -40,10 +42,10 @@ def purchases(spark: SparkSession, root: str) -> DataFrame:
     return reports.purchases(*_tables(spark, root, "shopping", "products", "nfe_information", "market"))
 
 
-def _purchase_prices(spark: SparkSession, root: str) -> DataFrame:
+def _purchase_prices(spark: SparkSession, root: str, columns: tuple[str, ...] = reports.PRICE_COLUMNS) -> DataFrame:
     """The purchase columns the price reports read."""
     return reports.purchases(
-        *_tables(spark, root, "shopping", "products", "nfe_information", "market"), columns=reports.PRICE_COLUMNS
+        *_tables(spark, root, "shopping", "products", "nfe_information", "market"), columns=columns
     )
 
 
@@ -101,6 +103,26 @@ def average_per_purchase(spark: SparkSession, root: str) -> DataFrame:
     return reports.average_per_purchase(*_tables(spark, root, "shopping", "nfe_information"))
 
 
+def compare_with_past_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Per line: earlier purchases of the product, its lowest earlier price and where it was paid."""
+    return price_history.compare_with_past_purchases(_purchase_prices(spark, root, price_history.HISTORY_COLUMNS))
+
+
+def price_index_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly index of the prices paid for products bought again."""
+    return price_history.price_index_by_month(_purchase_prices(spark, root, price_history.INDEX_COLUMNS))
+
+
+def reconcile_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Each receipt's printed total against the sum of its lines."""
+    return receipt_checks.reconcile_receipts(*_tables(spark, root, "shopping", "nfe_information"))
+
+
+def correct_misread_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with its quantity, repaired where the decimal comma was lost."""
+    return receipt_checks.correct_misread_quantities(*_tables(spark, root, "shopping", "nfe_information"))
+
+
 # --- requests ------------------------------------------------------------------
 
 def fetch_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -138,7 +138,8 @@ def _exact_mean_2dp(cents_sum: str, n: str):
     return F.when(F.col(n) > 0, (signed.cast("decimal(20,0)") / F.lit(100)).cast(MONEY))
 
 
-def _product_key():
+def product_key():
+    """What the price reports call a product: its barcode, else its description."""
     return F.coalesce(F.nullif(F.col("ean"), F.lit("")), F.col("descricao"))
 
 
@@ -152,7 +153,7 @@ def price_by_market(purchase_rows: DataFrame) -> DataFrame:
     barcode, whose string buffers need a sort-based aggregate.
     """
     fine = (
-        purchase_rows.withColumn("produto", _product_key())
+        purchase_rows.withColumn("produto", product_key())
         .withColumn("_cents", (F.col("valor_unitario") * 100).cast("long"))
         .groupBy("produto", "mercado", "descricao", "ean")
         .agg(
@@ -206,7 +207,7 @@ def approx_price_quantiles(purchase_rows: DataFrame, accuracy: int = 10_000) ->
     most ``n / accuracy`` and every value returned is an actual price.
     """
     return (
-        purchase_rows.withColumn("produto", _product_key())
+        purchase_rows.withColumn("produto", product_key())
         .groupBy("produto", "mercado")
         .agg(
             F.count(F.lit(1)).alias("compras"),
@@ -228,7 +229,7 @@ def price_trend_by_product(purchase_rows: DataFrame) -> DataFrame:
     valor_unitario``.  The mean is exact and rounded half away from zero.
     """
     rows = (
-        purchase_rows.withColumn("produto", _product_key())
+        purchase_rows.withColumn("produto", product_key())
         .withColumn("_cents", (F.col("valor_unitario") * 100).cast("long"))
     )
     per_store = rows.groupBy("produto", "mes_compra", "mercado").agg(
@@ -497,7 +498,7 @@ def savings_per_receipt(
     lines = purchases(
         shopping, products, nfe_information, market,
         ("chave_de_acesso", "descricao", "ean", "mercado", "reference_date", "quantidade", "valor_unitario", "valor_total_item"),
-    ).withColumn("produto", _product_key())
+    ).withColumn("produto", product_key())
     latest = lines.groupBy("produto", "mercado").agg(
         F.max(F.struct("reference_date", (-F.col("valor_unitario")).alias("minus_price"))).alias("last")
     )

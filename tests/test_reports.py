@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recibo import catalog
-from recibo.operators import reports
+from recibo.operators import price_history, receipt_checks, reports
 
 D = decimal.Decimal
 REPORT_SQL = {
@@ -21,6 +21,10 @@ REPORT_SQL = {
     "recurrence": reports.RECURRENCE_SQL,
     "monthly_spend": reports.MONTHLY_SPEND_SQL,
     "average_per_purchase": reports.AVERAGE_PER_PURCHASE_SQL,
+    "compare_with_past_purchases": price_history.COMPARE_WITH_PAST_PURCHASES_SQL,
+    "price_index_by_month": price_history.PRICE_INDEX_BY_MONTH_SQL,
+    "reconcile_receipts": receipt_checks.RECONCILE_RECEIPTS_SQL,
+    "correct_misread_quantities": receipt_checks.CORRECT_MISREAD_QUANTITIES_SQL,
 }
 
 
