@@ -387,10 +387,11 @@ def clean_headers(spark: SparkSession, root: str, batch_time: datetime = DEFAULT
 
 
 def raw_receipts(spark: SparkSession, root: str, batch_time: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """Fetched pages turned into named raw receipt rows, landed in a new table."""
+    """Fetched pages turned into raw receipt files and the same rows in a new table."""
     work = session.work_dir(spark, "raw-receipts")
     jobs.land_raw_receipts(
-        spark, read_dataset_table(spark, root, "receipt_pages"), f"{work}/raw", f"{work}/rejects", batch_time
+        spark, read_dataset_table(spark, root, "receipt_pages"), f"{work}/raw", f"{work}/rejects", batch_time,
+        folder=f"{work}/files",
     )
     return cleaning.latest_landing(scan_table(spark, f"{work}/raw", schemas.RAW_RECEIPT_ROWS)).drop("landed_at")
 

@@ -120,14 +120,14 @@ def join_categories(
     )
 
 
-def join_barcodes(
-    products: DataFrame, barcodes: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Products with the barcode mapped to their exact code, else null."""
-    return (
-        products.select("uid", "codigo")
-        .join(bounded_broadcast(barcodes.select("codigo", "ean"), broadcast_rows), "codigo", "left")
-        .select("uid", "codigo", "ean")
+def join_barcodes(products: DataFrame, barcodes: DataFrame) -> DataFrame:
+    """Products with the barcode mapped to their exact code, else null.
+
+    The join is planned at run time from the map's real size, so a map that
+    comes straight from invoice documents is computed once.
+    """
+    return products.select("uid", "codigo").join(barcodes.select("codigo", "ean"), "codigo", "left").select(
+        "uid", "codigo", "ean"
     )
 
 

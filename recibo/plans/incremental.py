@@ -13,7 +13,8 @@ literal filter that Spark pushes down to the scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from operator import and_, or_
@@ -56,6 +57,20 @@ class MarkStore:
         )
         return row["mark"] if row else None
 
+    @contextmanager
+    def new_rows(self, source: DataFrame, stamp: str, consumer: str) -> Iterator[DataFrame]:
+        """Rows stamped after the consumer's mark; the mark moves on once the
+        caller's block has ended without an error.  Rows without a stamp are
+        part of the first read only."""
+        mark = self.get(consumer)
+        rows = read_incremental(source, stamp, mark)
+        upto = next_mark(rows, stamp, mark)
+        if upto is not None:
+            rows = rows.filter(F.col(stamp).isNull() | (F.col(stamp) <= F.lit(upto).cast("timestamp_ntz")))
+        yield rows
+        if upto != mark:
+            self.set(consumer, upto)
+
     def reset(self, consumer: str) -> None:
         """Make the consumer read everything again on its next run (a full
         refresh), by recording the earliest possible mark."""

@@ -94,7 +94,7 @@ def enrich_barcodes(spark: SparkSession, documents: DataFrame, barcodes_path: st
     Returns the map of this run, or None when the documents gave none (then
     nothing is written).
     """
-    mapped = model.barcode_map(documents, batch_time)
+    mapped = model.barcode_map(documents, batch_time).checkpoint(eager=True)
     if not merge_into_table(spark, mapped, barcodes_path, ["codigo"], schemas.BARCODES):
         return None
     if serving_products is not None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recibo import schemas
 from recibo.operators import cleaning, extract, merge, quality
+from recibo.sources.documents import page_parts
 
 REPORT_COLUMNS = ("stage", "item", "reason", "n_rows")
 
@@ -18,7 +19,7 @@ def reject_report(pages: DataFrame, raw: DataFrame, tables: dict[str, DataFrame]
     lines or header cannot be cleaned, and model rows whose parent is
     missing (lines without header or product, headers without store) or whose
     values do not fit the serving types."""
-    _, page_rejects = extract.raw_receipts(pages)
+    _, page_rejects = extract.raw_receipts(page_parts(pages))
     pages_out = page_rejects.select(
         F.lit("page").alias("stage"), F.col("page_id").cast("string").alias("item"), "reason",
         F.lit(1).cast("long").alias("n_rows"),

@@ -2,9 +2,9 @@
 
 Order matters and is fixed here: land pages, clean lines and headers,
 merge barcodes (before products, which read them), refresh the four trusted
-tables, then load serving tables parents first.  Pages and invoices are
-parsed on every run; all later steps read only what is new, so running the
-refresh again with no new input changes no table.
+tables, then load serving tables parents first.  Every step reads only what is
+new -- pages by fetch time, invoices by modification time -- so running the
+refresh again with no new input parses nothing and changes no table.
 """
 
 from __future__ import annotations
@@ -38,13 +38,14 @@ def refresh(
     marks = MarkStore(spark, trusted.marks)
     raw_path, items_path, headers_path = f"{root}/raw", f"{root}/cleaned/items", f"{root}/cleaned/headers"
 
-    jobs.land_raw_receipts(spark, pages, raw_path, f"{root}/rejects/pages", batch_time)
+    with marks.new_rows(pages, "fetched_at", "pages") as fresh:
+        jobs.land_raw_receipts(spark, fresh, raw_path, f"{root}/rejects/pages", batch_time)
     raw = scan_table(spark, raw_path, schemas.RAW_RECEIPT_ROWS)
     jobs.clean_new_items(spark, raw, items_path, f"{root}/rejects/item_files", batch_time)
     jobs.clean_new_headers(spark, raw, headers_path, f"{root}/rejects/header_files", batch_time)
 
-    layers.enrich_barcodes(spark, invoice_xml, trusted.barcodes, batch_time,
-                           serving_products=serving.table("products"))
+    with marks.new_rows(invoice_xml, "modified_at", "invoices") as fresh:
+        layers.enrich_barcodes(spark, fresh, trusted.barcodes, batch_time, serving_products=serving.table("products"))
     barcodes = scan_table(spark, trusted.barcodes, schemas.BARCODES)
 
     items = scan_table(spark, items_path, schemas.CLEANED_ITEMS)

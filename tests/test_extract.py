@@ -2,8 +2,11 @@
 
 from datetime import datetime
 
-from recibo.operators import extract, model
-from recibo.sources import documents
+from recibo import schemas
+from recibo.operators import cleaning, extract, model
+from recibo.plans import jobs
+from recibo.sources import documents, files
+from recibo.sources.tables import scan_table
 
 # A made-up receipt page: two items, a header split over two tables (the
 # second with three labels but two values), entities and a <br> in a cell.
@@ -56,7 +59,7 @@ def test_raw_receipts_and_zip(spark):
         (4, "u", no_key, datetime(2024, 3, 6)),
         (5, "u", PAGE.replace("R$ 10,00", "R$ 11,00"), datetime(2024, 3, 7)),
     ])
-    rows, rejects = extract.raw_receipts(pages)
+    rows, rejects = extract.raw_receipts(documents.page_parts(pages))
     assert {r["page_id"]: r["reason"] for r in rejects.collect()} == {2: "no_items_table", 3: "bad_date"}
     files = {}
     for r in rows.collect():
@@ -93,3 +96,24 @@ def test_barcode_map(spark):
         (0, "101", "0789000000011"), (1, " 202 ", ""), (2, "303", "SEM GTIN")]
     mapped = {r["codigo"]: r["ean"] for r in model.barcode_map(docs, datetime(2026, 1, 1)).collect()}
     assert mapped == {"101": "0789000000099", "202": "0789000000028"}
+
+
+def test_receipts_land_once_and_as_files(spark, scratch):
+    raw, folder = f"{scratch}/raw", f"{scratch}/files"
+
+    def land(page_id, html, day):
+        pages = _pages(spark, [(page_id, "u", html, day and datetime(2024, 3, day))])
+        jobs.land_raw_receipts(spark, pages, raw, f"{scratch}/rejects", datetime(2026, 1, 1), folder=folder)
+        table = cleaning.latest_landing(scan_table(spark, raw, schemas.RAW_RECEIPT_ROWS)).drop("landed_at")
+        rows = sorted(map(tuple, table.collect()))
+        assert rows == sorted(map(tuple, files.scan_raw_csv(spark, folder).collect()))
+        return rows
+
+    first = land(1, PAGE, 7)
+    assert land(1, PAGE, 7) == first  # a rerun
+    assert land(2, PAGE.replace("R$ 10,00", "R$ 9,00"), 6) == first  # an old page arriving late
+    assert land(3, PAGE.replace("R$ 10,00", "R$ 8,00"), None) == first  # a page without a fetch time
+    newer = land(4, PAGE.replace("R$ 10,00", "R$ 11,00"), 8)
+    assert newer != first and len(newer) == len(first)
+    names = [r[0] for r in files.list_landing_files(spark, folder).collect()]
+    assert names == [first[0][0]]
