@@ -25,7 +25,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from recibo.operators.joins import bounded_broadcast
 from recibo.operators.merge import merge_upsert
-from recibo.sources.tables import append_table, replace_table, scan_table, table_exists
+from recibo.sources.tables import append_table, replace_table, scan_table
 
 # A mark before every stamp: reading after it reads the whole table.
 EARLIEST = datetime(1, 1, 1)
@@ -102,6 +102,11 @@ def month_partition(column: str) -> dict[str, Column]:
     return {f"{column}_month": F.trunc(F.to_date(column), "month")}
 
 
+def key_month_partition(column: str) -> dict[str, Column]:
+    """Partition spec: issue month inside a receipt key (its digits 3 to 6, ``yyMM``)."""
+    return {"issue_month": F.try_to_date(F.substring(column, 3, 4), "yyMM")}
+
+
 def touched_partitions(
     spark: SparkSession, target: DataFrame, batch: DataFrame, partitions: Sequence[str]
 ) -> DataFrame:
@@ -132,9 +137,9 @@ def merge_into_table(
     """Upsert ``batch`` into the table at ``path`` (matched rows replaced
     whole), creating it when missing.  An empty batch writes nothing.
 
-    With ``partitions`` (name -> expression over a row) the table is stored
+    With ``partitions`` (one name -> expression over a row) the table is stored
     partitioned and a merge reads and rewrites only the partitions the batch
-    touches.  Each partition value must be a function of the key, so a key
+    touches.  The partition value must be a function of the key, so a key
     never moves between partitions.
     """
     rows = batch.select(*schema.fieldNames())
@@ -148,15 +153,10 @@ def merge_into_table(
     if rows.isEmpty():
         return False
     parts = list(partitions or ())
-    if not table_exists(spark, path, fmt):
-        writer = rows.hint("rebalance", *parts) if parts else rows
-        writer = writer.write.mode("overwrite").format(fmt)
-        (writer.partitionBy(*parts) if parts else writer).save(path)
-        return True
     target = scan_table(spark, path, stored, fmt=fmt)
     if parts:
         target = touched_partitions(spark, target, rows, parts)
-    replace_table(merge_upsert(target, rows, keys), path, fmt=fmt, partition_by=parts)
+    replace_table(merge_upsert(target, rows, keys), path, fmt=fmt, partition_by=parts[0] if parts else None)
     return True
 
 

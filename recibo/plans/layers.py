@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recibo import schemas
 from recibo.operators import model
-from recibo.plans.incremental import MarkStore, incremental_merge, merge_into_table, month_partition
+from recibo.plans.incremental import MarkStore, incremental_merge, key_month_partition, merge_into_table, month_partition
 from recibo.sources.tables import replace_table, scan_table
 
 
@@ -52,11 +52,11 @@ def refresh_market(spark: SparkSession, cleaned_headers: DataFrame, target: str,
 
 def refresh_headers(spark: SparkSession, cleaned_headers: DataFrame, target: str, marks: MarkStore,
                     batch_time: datetime, consumer: str = "trusted_nfe_information"):
-    """Receipt headers: one per key, merged on ``chave_de_acesso``."""
+    """Receipt headers: one per key, merged on ``chave_de_acesso`` in the months of the batch only."""
     return incremental_merge(
         spark, cleaned_headers, "created_at", marks, consumer,
         lambda df: model.trusted_header_rows(df, batch_time), target, ["chave_de_acesso"],
-        schemas.NFE_INFORMATION,
+        schemas.NFE_INFORMATION, partitions=key_month_partition("chave_de_acesso"),
     )
 
 

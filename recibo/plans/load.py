@@ -10,17 +10,17 @@ fit the serving types are written to a violations table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from recibo import schemas
 from recibo.operators.merge import conform, upsert_columns
 from recibo.operators.model import dedup_by_key
-from recibo.plans.incremental import MarkStore, month_partition, read_incremental, touched_partitions
+from recibo.plans.incremental import MarkStore, key_month_partition, month_partition, read_incremental, touched_partitions
 from recibo.sources.tables import append_table, replace_table, scan_table
 
 
@@ -35,13 +35,13 @@ class ServingTable:
     key: str
     update_columns: tuple[str, ...]
     parents: tuple[tuple[str, str, str], ...] = field(default=())  # (column, parent table, parent key)
-    month_of: str | None = None  # stored partitioned by the month of this timestamp column
+    partitions: Callable[[], dict[str, Column]] | None = None  # gives one name -> expression over a row
 
 
 MARKET = ServingTable("market", schemas.MARKET, schemas.SERVING_MARKET, "cnpj", ("updated_at",))
 NFE_INFORMATION = ServingTable(
     "nfe_information", schemas.NFE_INFORMATION, schemas.SERVING_NFE_INFORMATION, "chave_de_acesso",
-    ("updated_at",), parents=(("cnpj", "market", "cnpj"),),
+    ("updated_at",), parents=(("cnpj", "market", "cnpj"),), partitions=lambda: key_month_partition("chave_de_acesso"),
 )
 PRODUCTS = ServingTable(
     "products", schemas.PRODUCTS, schemas.SERVING_PRODUCTS, "uid",
@@ -51,7 +51,7 @@ SHOPPING = ServingTable(
     "shopping", schemas.SHOPPING, schemas.SERVING_SHOPPING, "uid",
     ("product_uid", "descricao", "reference_date", "quantidade", "unidade", "valor_unitario", "updated_at"),
     parents=(("chave_de_acesso", "nfe_information", "chave_de_acesso"), ("product_uid", "products", "uid")),
-    month_of="reference_date",
+    partitions=lambda: month_partition("reference_date"),
 )
 # Parents first, so children always find them.
 LOAD_ORDER = (MARKET, NFE_INFORMATION, PRODUCTS, SHOPPING)
@@ -93,17 +93,18 @@ def _upsert_serving(spark: SparkSession, rows: DataFrame, spec: ServingTable, pa
     """Apply the serving conflict rule to the stored table.
 
     A month-partitioned table reads and rewrites only the months the rows
-    fall in; the line id hashes the issue time, so a line never changes month.
+    fall in; both keys hold the issue time, so no row ever changes month.
     """
-    if spec.month_of is None:
+    if spec.partitions is None:
         target = scan_table(spark, path, spec.serving_schema)
         replace_table(upsert_columns(target, rows, [spec.key], spec.update_columns), path)
         return
-    parts = month_partition(spec.month_of)
-    stored = StructType(spec.serving_schema.fields + [StructField(n, DateType()) for n in parts])
+    parts = spec.partitions()
+    (part,) = parts
+    stored = StructType([*spec.serving_schema.fields, StructField(part, DateType())])
     rows = rows.withColumns(parts)
-    target = touched_partitions(spark, scan_table(spark, path, stored), rows, list(parts))
-    replace_table(upsert_columns(target, rows, [spec.key], spec.update_columns), path, partition_by=list(parts))
+    target = touched_partitions(spark, scan_table(spark, path, stored), rows, [part])
+    replace_table(upsert_columns(target, rows, [spec.key], spec.update_columns), path, partition_by=part)
 
 
 class OrphanRowsError(RuntimeError):

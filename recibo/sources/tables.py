@@ -7,12 +7,15 @@ the pipeline; :func:`read_dataset_table` reads one with its declared schema.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from recibo import schemas
 
@@ -43,6 +46,37 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
+# What each replacement of a table wrote: the version now current for a
+# partition value (as text; null for tables without partitions).
+VERSIONS_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("version", StringType()),
+        StructField("partition", StringType()),
+        StructField("partition_column", StringType()),
+    ]
+)
+
+
+def _load(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame | None:
+    """The files at ``path``, or None when there are none."""
+    try:
+        return spark.read.format(fmt).schema(schema).load(path)
+    except AnalysisException as err:
+        if not _is_missing_path(err):
+            raise
+        return None
+
+
+def _current_versions(spark: SparkSession, path: str) -> list[Row]:
+    """One row per partition of a replaced table; none for other tables."""
+    log = _load(spark, f"{path}.versions/current", VERSIONS_SCHEMA, "parquet")
+    if log is None:
+        return []
+    newest = F.max(F.struct("seq", "version", "partition_column")).alias("newest")
+    return log.groupBy("partition").agg(newest).select("partition", "newest.*").collect()
+
+
 def scan_table(
     spark: SparkSession,
     path: str,
@@ -53,31 +87,28 @@ def scan_table(
     """Read a table with an optional column list.
 
     A path where no table exists reads as an empty table of the declared
-    schema rather than an error, so a first run needs no special case.
+    schema rather than an error, so a first run needs no special case.  Of a
+    table written by :func:`replace_table` the current version is read.
     """
-    try:
-        df = spark.read.format(fmt).schema(schema).load(path)
-        # Force the file listing now so a missing path is caught here.
-        df.inputFiles()
-    except AnalysisException as err:
-        if not _is_missing_path(err):
-            raise
+    current = _current_versions(spark, path)
+    if current:
+        column = current[0]["partition_column"]
+        stored = schema.fieldNames() + [c for c in ("version", column) if c and c not in schema.fieldNames()]
+        types = {f.name: f for f in schema.fields}
+        df = _load(spark, f"{path}.versions/data", StructType([types.get(c, StructField(c, StringType())) for c in stored]), fmt)
+        if column:
+            wanted = [(F.col("version") == r["version"]) & F.col(column).cast("string").eqNullSafe(F.lit(r["partition"])) for r in current]
+            df = df.filter(reduce(or_, wanted))
+        else:
+            df = df.filter(F.col("version") == current[0]["version"])
+    else:
+        df = _load(spark, path, schema, fmt)
+    if df is None:
         df = spark.createDataFrame([], schema)
     df = df.select(*[F.col(f.name) for f in schema.fields])
     return df.select(*columns) if columns else df
 
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a readable table sits at ``path``."""
-    try:
-        spark.read.format(fmt).load(path).inputFiles()
-        return True
-    except AnalysisException as err:
-        if _is_missing_path(err):
-            return False
-        raise
-
-
 def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> bool:
     """Append a batch, creating the table when absent.
 
@@ -93,20 +124,27 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: S
     return True
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` in place of the table at ``path``.
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
+    """Make ``df`` the content of the table at ``path``, for :func:`scan_table`.
 
-    ``df`` may read from ``path`` itself: it is first checkpointed to the
-    session's checkpoint folder, which cuts the lineage back to the files that
-    are about to be replaced.  With ``partition_by`` only the partitions
-    present in ``df`` are replaced (dynamic partition overwrite).
+    The rows are written as a new version beside the old one; readers switch
+    to it with one small file at the end, so a write that fails half-way
+    leaves the old table as it was.  ``df`` may read the table itself.  With
+    ``partition_by`` only the partitions present in ``df`` are replaced, all at
+    once.  Old versions stay under ``<path>.versions/data``.
     """
-    staged = df.checkpoint(eager=True)
+    spark, version = df.sparkSession, f"v{uuid.uuid4().hex}"
+    # Few files per partition; adaptive execution splits a large one.
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.format(fmt)
+    target = f"{path}.versions/data/version={version}"
+    (writer.partitionBy(partition_by) if partition_by else writer).save(target)
+    seq = max((r["seq"] for r in _current_versions(spark, path)), default=0) + 1
     if partition_by:
-        # Cluster rows by partition value so each partition gets few files;
-        # adaptive execution splits a large partition over several tasks.
-        staged = staged.hint("rebalance", *partition_by)
-    writer = staged.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+        # Read back from the folder names, without the rows.
+        values = spark.read.format(fmt).schema(StructType([StructField(partition_by, StringType())])).load(target).distinct()
+        partitions = [r[0] for r in values.collect()]
+    else:
+        partitions = [None]
+    if partitions:
+        rows = [(seq, version, p, partition_by) for p in partitions]
+        spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}.versions/current")

@@ -2,11 +2,15 @@
 
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from recibo import catalog, schemas
 from recibo.operators import merge
 from recibo.plans import incremental, layers, load
 from recibo.plans.incremental import MarkStore
-from recibo.sources.tables import read_dataset_table, scan_table
+from recibo.sources.tables import read_dataset_table, replace_table, scan_table
 
 T = "k string, a string, b string"
 
@@ -117,3 +121,16 @@ def test_reset_mark_rebuilds_the_table(spark, small, scratch):
     rebuilt = scan_table(spark, target, schemas.SHOPPING)
     assert rebuilt.count() == before
     assert {r[0] for r in rebuilt.select("created_at").distinct().collect()} == {datetime(2026, 2, 1)}
+
+
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, scratch):
+    path, schema = f"{scratch}/t", StructType.fromDDL("k long, month string, v string")
+    old = [(1, "a", "x"), (2, None, "y"), (3, "b", "z")]
+    replace_table(spark.createDataFrame(old, schema), path, partition_by="month")
+    broken = scan_table(spark, path, schema).withColumn("v", F.when(F.col("k") < 3, "new").otherwise(F.raise_error(F.lit("stop"))))
+    with pytest.raises(Exception, match="stop"):
+        replace_table(broken, path, partition_by="month")
+    assert sorted(map(tuple, scan_table(spark, path, schema).collect())) == old
+    # Only the partitions of the new rows are replaced, the one without a value included.
+    replace_table(spark.createDataFrame([(4, None, "new")], schema), path, partition_by="month")
+    assert sorted(map(tuple, scan_table(spark, path, schema).collect())) == [old[0], old[2], (4, None, "new")]
