@@ -129,4 +129,4 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
     Rows with a null id cannot be told apart and stay.
     """
     leaking = find_leaks(docs, benchmark, id=id, text=text).select(F.col(id).alias("_leaking")).distinct()
-    return docs.join(leaking, docs[id] == F.col("_leaking"), "left_anti")
+    return docs.join(leaking, docs[id] == leaking["_leaking"], "left_anti")

@@ -8,7 +8,6 @@ scores whole texts in numpy, many texts per call.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Longest stretch of text looked at in one numpy call.
 _BLOCK_CHARS = 1 << 18
 
@@ -123,7 +121,7 @@ def train(
 
 def classify(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
     """Most probable language of each whole text and its posterior probability."""
-    worded = [i for i, t in enumerate(texts) if t is not None and model.languages and _LETTER.search(t)]
+    worded = [i for i, t in enumerate(texts) if t is not None and model.languages and any(map(str.isalpha, t))]
     scores = np.zeros((len(texts), len(model.languages)))
     buckets = len(model.weights) - 1
     for owners, pieces in _blocks([texts[i] for i in worded], model.gram):

@@ -177,8 +177,8 @@ def remove_repeated_lines(
     """
     flags = written(row_flags(repeated_lines(docs, id, text, least_chars), _DOC, "at"), "removed-lines")
     removed = flags.withColumnsRenamed({"_id": "_of", "_version": "_of_version", "bits": "_bits"})
-    same = docs[id].eqNullSafe(F.col("_of")) & (F.xxhash64(docs[text]) == F.col("_of_version"))
-    kept = F.filter(F.split(docs[text], "\n"), lambda line, i: ~is_flagged(F.col("_bits"), i))
+    same = docs[id].eqNullSafe(removed["_of"]) & (F.xxhash64(docs[text]) == removed["_of_version"])
+    kept = F.filter(F.split(docs[text], "\n"), lambda line, i: ~is_flagged(removed["_bits"], i))
     joined = docs.join(removed, same, "left")
-    shorter = F.when(F.col("_bits").isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
+    shorter = F.when(removed["_bits"].isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[shorter.alias(c) if c == text else docs[c] for c in docs.columns])

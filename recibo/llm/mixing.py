@@ -128,12 +128,13 @@ def repeat_documents(docs: DataFrame, taken: DataFrame, id: str = "doc_id", text
     word.  Rows that share an id are repeated alike; documents of which nothing
     is taken are left out.
     """
-    takes = taken.filter("taken > 0").groupBy(F.col(id).alias("_id")).agg(
-        F.max("taken").alias("_taken"), F.max("size").alias("_size")
+    takes = taken.filter("taken > 0").groupBy(F.col(id).alias("of")).agg(
+        F.max("taken").alias("taken"), F.max("size").alias("size")
     )
-    rows = docs.drop("repetition").join(takes, docs[id].eqNullSafe(F.col("_id")))
-    rows = rows.withColumn("repetition", F.explode(F.expr("sequence(1, CAST(ceil(_taken / _size) AS INT))")))
-    over = F.col("repetition") * F.col("_size") > F.col("_taken")
-    words = F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0))
-    short = F.array_join(F.slice(words, F.lit(1), (F.col("_taken") % F.col("_size")).cast("int")), " ")
-    return rows.withColumn(text, F.when(over, short).otherwise(F.col(text))).drop("_id", "_taken", "_size")
+    columns, doc = [c for c in docs.columns if c != "repetition"], F.col("doc")
+    rows = docs.select(F.struct(*columns).alias("doc")).join(takes, doc[id].eqNullSafe(F.col("of")))
+    rows = rows.withColumn("repetition", F.explode(F.expr("sequence(1, CAST(ceil(taken / size) AS INT))")))
+    words = F.regexp_extract_all(doc[text], F.lit(WORD), F.lit(0))
+    short = F.array_join(F.slice(words, F.lit(1), (F.col("taken") % F.col("size")).cast("int")), " ")
+    cut = F.when(F.col("repetition") * F.col("size") > F.col("taken"), short).otherwise(doc[text])
+    return rows.select(*[(cut if c == text else doc[c]).alias(c) for c in columns], "repetition")

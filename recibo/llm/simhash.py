@@ -196,10 +196,12 @@ def keep_one_of_each(
 ) -> DataFrame:
     """``docs`` without near copies: of each group the row with the least id stays.
 
-    Rows that repeat an id count as one document.  Rows with a null id belong
-    to no group and all stay.
+    Rows that repeat an id count as one document, of which the row with the
+    least text stays (null first).  Rows with a null id belong to no group and
+    all stay.
     """
     grouped = group_near_copies(docs, shingle_words, radius, id, text)
     kept = grouped.filter(F.col(id) == F.col("component_id")).select(F.col(id).alias("_kept")).distinct()
-    named = docs.join(kept, docs[id] == F.col("_kept")).drop("_kept").dropDuplicates([id])
-    return named.unionByName(docs.filter(F.col(id).isNull()))
+    named = docs.join(kept, docs[id] == kept["_kept"], "left_semi")
+    least = F.min_by(F.struct(*docs.columns), F.struct(text)).alias("row")
+    return named.groupBy(F.col(id).alias("of")).agg(least).select("row.*").unionByName(docs.filter(F.col(id).isNull()))

@@ -19,4 +19,5 @@ def odd_docs(spark, odd):
     from pyspark.sql import functions as F
 
     names = ["id", "row", "text_", "score", "size", "fingerprint", "shard", "line", "at", "taken", "item", "window", "weight"]
+    names += ["of", "doc", "_id", "_kept", "_leaking", "_of", "_of_version", "_bits", "_taken", "_size"]
     return spark.read.parquet(f"{odd}/documents.parquet").withColumns({n: F.lit("clash") for n in names})

@@ -21,7 +21,7 @@ def test_texts_without_language(spark, docs):
     train = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, None, "fr"), (4, "x", None)], "doc_id long, text string, lang string")
     model = language.train(train)
     assert model.languages == ["de", "en"]
-    asked = docs([(1, None), (2, ""), (3, "12 % 34"), (4, "the dog"), (5, "die katze"), (6, "die katze")])
+    asked = docs([(1, None), (2, ""), (3, "12 % 34 ½²"), (4, "the dog"), (5, "die katze"), (6, "die katze")])
     got = found(asked, model)
     assert got[1] == got[2] == got[3] == ("und", 0.0)
     assert got[4][0] == "en" and got[5][0] == got[6][0] == "de"

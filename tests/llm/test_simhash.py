@@ -62,5 +62,7 @@ def test_one_of_each_stays(docs, odd_docs):
     text = " ".join(f"word{i}" for i in range(50))
     kept = simhash.keep_one_of_each(docs([(4, text), (2, text), (2, text), (9, "another text"), (None, text), (7, None)]))
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 2, 7, 9]
+    repeated = simhash.keep_one_of_each(docs([(1, "b text"), (1, "a text"), (1, "c text")]))
+    assert [r["text"] for r in repeated.collect()] == ["a text"]
     assert simhash.keep_one_of_each(docs([])).isEmpty()
     assert simhash.keep_one_of_each(odd_docs).columns == odd_docs.columns
