@@ -8,6 +8,9 @@ consistently: each value of the question for one value of the document.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +25,11 @@ UNITS = (
 ).split()
 
 _NAME_MARK = "\ue000"
+# The patterns look back only behind a character that can match: a look-behind
+# in front of it would run at every character of the text.
 # A capitalised word inside a sentence: what stands before it ends no sentence.
-_NAME = r"(?<=[\p{Ll}\p{N},;:)] )\p{Lu}[\p{L}'’-]*"
-_BETWEEN_WORDS = rf"(?:[^\p{{L}}\p{{N}}{_NAME_MARK}.,]|[.,](?!\p{{N}})|(?<!\p{{N}})[.,])+"
+_NAME = r"\p{Lu}(?<=[\p{Ll}\p{N},;:)] \p{Lu})[\p{L}'’-]*"
+_BETWEEN_WORDS = rf"(?:[^\p{{L}}\p{{N}}{_NAME_MARK}.,]|[.,](?:(?!\p{{N}})|(?<!\p{{N}}[.,])))+"
 
 
 def _words(text: Column) -> Column:
@@ -35,8 +40,8 @@ def _words(text: Column) -> Column:
 
 def _template(words: Column) -> Column:
     """``words`` with numbers, units and names as placeholders, word for word."""
-    numbers = F.regexp_replace(words, r"(?<![^ ])\p{N}[^ ]*", "<number>")
-    units = F.regexp_replace(numbers, rf"(?<=<number> )(?:{'|'.join(UNITS)})(?![^ ])", "<unit>")
+    numbers = F.regexp_replace(words, r"\p{N}(?<![^ ]\p{N})[^ ]*", "<number>")
+    units = F.regexp_replace(numbers, rf"<number> (?:{'|'.join(UNITS)})(?![^ ])", "<number> <unit>")
     return F.regexp_replace(units, rf"{_NAME_MARK}[^ ]+", "<name>")
 
 
@@ -48,21 +53,25 @@ def template_windows(text: Column, size: int) -> Column:
     """
 
     def at(p: Column, i: Column) -> Column:
-        template, own = [p["template"][i + k] for k in range(size)], [p["own"][i + k] for k in range(size)]
-        window = F.xxhash64(*template)
-        values = F.when(F.xxhash64(*own) != window, F.array(*own))
+        window = F.xxhash64(*[p["hashes"][i + k] for k in range(size)])
+        values = F.when(reduce(or_, [p["filled"][i + k] for k in range(size)]), F.slice(p["own"], i + 1, size))
         return F.struct(window.alias("window"), values.alias("values"))
 
-    def of_words(words: Column) -> Column:
-        parts = F.struct(F.split(_template(words), " ").alias("template"), F.split(words, " ").alias("own"))
+    def of_template(own: Column, template: Column) -> Column:
+        hashes = F.transform(template, lambda word: F.xxhash64(word))
+        filled = F.zip_with(own, template, lambda a, b: a != b)
         return let(
-            parts,
+            F.struct(own.alias("own"), hashes.alias("hashes"), filled.alias("filled")),
             lambda p: F.when(
                 F.size(p["own"]) >= size,
                 F.transform(F.sequence(F.lit(0), F.size(p["own"]) - size), lambda i: at(p, i)),
             ),
         )
 
+    def of_words(words: Column) -> Column:
+        parts = F.struct(F.split(words, " ").alias("own"), F.split(_template(words), " ").alias("template"))
+        return let(parts, lambda p: of_template(p["own"], p["template"]))
+
     return let(_words(text), of_words)
 
 
