@@ -23,17 +23,17 @@ _DOC = ["_id", "_version"]
 _LINE = ["h1", "h2"]
 
 
-def _lines(docs: DataFrame, id: str, text: str, least_chars: int) -> DataFrame:
-    """``_id, _version, at, line, h1, h2`` of all lines long enough to compare."""
+def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``_id, _version, at, line, h1, h2`` of all lines that are not blank."""
     lines = docs.select(
         F.col(id).alias("_id"), F.xxhash64(text).alias("_version"), F.posexplode(F.split(text, "\n")).alias("at", "line")
     )
-    lines = lines.withColumn("line", F.trim(F.lower("line"))).filter(F.length("line") >= least_chars)
+    lines = lines.withColumn("line", F.trim(F.lower("line"))).filter(F.col("line").rlike(r"[^\s\p{Z}]"))
     return lines.withColumns({"h1": F.xxhash64("line"), "h2": F.hash("line")})
 
 
-def _halves(line: Column) -> Column:
-    """Hashes of the line's first and last halves.
+def _halves(line: Column, least_chars: int) -> Column:
+    """Hashes of the line's first and last halves; null for lines too short to have near copies.
 
     A line one word shorter or longer may put the middle one word aside, so an
     even number of words gives halves of two lengths.
@@ -49,7 +49,7 @@ def _halves(line: Column) -> Column:
         ]
         return F.when(n >= 5, F.array_distinct(F.array(*hashes)))
 
-    return let(F.split(line, " "), of_words)
+    return F.when(F.length(line) >= least_chars, let(F.split(line, " "), of_words))
 
 
 def _deletion_keys(line: Column) -> Column:
@@ -153,14 +153,14 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     """
     # Order in the corpus: by id (null first), then by place in the text.
     firsts = written(
-        _lines(docs, id, text, least_chars)
+        _lines(docs, id, text)
         .groupBy(*_LINE)
-        .agg(F.min(F.struct(*_DOC, "at")).alias("first"), F.any_value(_halves(F.col("line"))).alias("halves")),
+        .agg(F.min(F.struct(*_DOC, "at")).alias("first"), F.any_value(_halves(F.col("line"), least_chars)).alias("halves")),
         "lines",
     )
     near = written(_near_copies(docs, firsts, id, text), "near-copies").withColumn("near", F.lit(True))
     kept = firsts.select(*_LINE, "first").join(near, _LINE, "left")
-    lines = _lines(docs, id, text, least_chars).select(*_DOC, "at", *_LINE)
+    lines = _lines(docs, id, text).select(*_DOC, "at", *_LINE)
     return lines.join(kept, _LINE).filter(F.col("near") | (F.struct(*_DOC, "at") != F.col("first"))).select(*_DOC, "at")
 
 
@@ -170,9 +170,10 @@ def remove_repeated_lines(
     """``docs`` with repeated lines taken out of ``text``; all rows and columns stay.
 
     Of lines that are equal but for case and outer spaces, the earliest by id
-    and place stays.  A line of five or more words also goes if an earlier line
-    is one word apart.  Lines under ``least_chars`` characters always stay.
-    Null texts stay null, and a text that loses all its lines becomes empty.
+    and place stays, however short they are; blank lines always stay.  A line of
+    five or more words also goes if an earlier one is one word apart and both
+    have ``least_chars`` characters: in shorter lines one word is most of what
+    they say.  Null texts stay null, and a text that loses all its lines becomes empty.
     Repeated rows count as one document and lose the same lines.
     """
     flags = written(row_flags(repeated_lines(docs, id, text, least_chars), _DOC, "at"), "removed-lines")

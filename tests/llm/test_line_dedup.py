@@ -16,8 +16,9 @@ def plain_dedup(rows):
         kept = []
         for line in (text or "").split("\n"):
             words = line.lower().strip(" ").split(" ")
-            if len(line.strip(" ")) >= 20:
-                known = any(w == words or min(len(w), len(words)) >= 5 and one_word_apart(w, words) for w in seen)
+            if line.strip():
+                near = [w for w in seen if min(len(w), len(words)) >= 5 and min(len(" ".join(w)), len(" ".join(words))) >= 20]
+                known = words in seen or any(one_word_apart(w, words) for w in near)
                 seen.append(words)
                 if known:
                     continue
@@ -54,6 +55,12 @@ def test_repeated_rows_and_long_lines(docs):
     assert got == [(0, 37), (1, len(long)), (1, len(long)), (2, 0), (3, 5)]
 
 
+def test_short_lines_are_matched_exactly(docs):
+    rows = [(1, "Share\n\nI am at a b c"), (2, " share\n\t\n\nnews"), (3, "\t\nSHARE\nShares\nI am at a b d")]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs(rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\t\n\nnews", 3: "\t\nShares\nI am at a b d"}
+
+
 def test_odd_rows_and_empty_table(docs, odd_docs):
     shorter = line_dedup.remove_repeated_lines(odd_docs)
     assert shorter.columns == odd_docs.columns and shorter.count() == odd_docs.count()
