@@ -4,6 +4,10 @@ Numbers, names and units are replaced by typed placeholders, so a question
 asked again with other values keeps its template.  Windows of template words
 are joined by hash.  Where the templates meet, the values must be exchanged
 consistently: each value of the question for one value of the document.
+
+Only capitals tell names.  So every window has up to two templates: without
+names, and with the capitalised words inside sentences as names.  The first
+finds a passage in whatever letter case.
 """
 
 from __future__ import annotations
@@ -24,55 +28,103 @@ UNITS = (
     "weeks month months year years percent degree degrees dollar dollars cent cents euro euros mph kmh"
 ).split()
 
-_NAME_MARK = "\ue000"
+# Marks in front of capitalised words: inside a sentence, and anywhere else.
+_INNER, _OUTER = "\ue000", "\ue001"
 # The patterns look back only behind a character that can match: a look-behind
 # in front of it would run at every character of the text.
 # A capitalised word inside a sentence: what stands before it ends no sentence.
-_NAME = r"\p{Lu}(?<=[\p{Ll}\p{N},;:)] \p{Lu})[\p{L}'’-]*"
-_BETWEEN_WORDS = rf"(?:[^\p{{L}}\p{{N}}{_NAME_MARK}.,]|[.,](?:(?!\p{{N}})|(?<!\p{{N}}[.,])))+"
+_INNER_NAME = r"\p{Lu}(?<=[\p{Ll}\p{N},;:)] \p{Lu})[\p{L}'’-]*"
+_OUTER_NAME = rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}{_INNER}]\p{{Lu}})"
+_BETWEEN_WORDS = rf"(?:[^\p{{L}}\p{{N}}{_INNER}{_OUTER}.,]|[.,](?:(?!\p{{N}})|(?<!\p{{N}}[.,])))+"
 
 
 def _words(text: Column) -> Column:
-    """The text's words in lower case with single spaces; names carry a mark."""
-    marked = F.regexp_replace(text, _NAME, _NAME_MARK + "$0")
+    """The text's words in lower case with single spaces; capitalised ones carry a mark."""
+    inner = F.regexp_replace(text, _INNER_NAME, _INNER + "$0")
+    marked = F.regexp_replace(inner, _OUTER_NAME, _OUTER + "$0")
     return F.trim(F.lower(F.regexp_replace(marked, _BETWEEN_WORDS, " ")))
 
 
-def _template(words: Column) -> Column:
-    """``words`` with numbers, units and names as placeholders, word for word."""
-    numbers = F.regexp_replace(words, r"\p{N}(?<![^ ]\p{N})[^ ]*", "<number>")
-    units = F.regexp_replace(numbers, rf"<number> (?:{'|'.join(UNITS)})(?![^ ])", "<number> <unit>")
-    return F.regexp_replace(units, rf"{_NAME_MARK}[^ ]+", "<name>")
+def _templates(text: Column) -> Column:
+    """The text word for word, as arrays of equal length.
+
+    ``own`` has the words in lower case.  ``plain`` has placeholders for numbers
+    and units, ``inner`` also for capitalised words inside sentences and
+    ``every`` for all capitalised words.
+    """
+
+    def unmarked(words: Column, *marks: str) -> Column:
+        for mark in marks:
+            words = F.replace(words, F.lit(mark), F.lit(""))
+        return words
+
+    def of_both(p: Column) -> Column:
+        inner = unmarked(F.regexp_replace(p["template"], f"{_INNER}[^ ]+", "<name>"), _OUTER)
+        every = F.regexp_replace(p["template"], f"[{_INNER}{_OUTER}][^ ]+", "<name>")
+        return F.struct(
+            F.split(unmarked(p["words"], _INNER, _OUTER), " ").alias("own"),
+            F.split(unmarked(p["template"], _INNER, _OUTER), " ").alias("plain"),
+            F.split(inner, " ").alias("inner"),
+            F.split(every, " ").alias("every"),
+        )
+
+    def of_words(words: Column) -> Column:
+        numbers = F.regexp_replace(words, r"\p{N}(?<![^ ]\p{N})[^ ]*", "<number>")
+        unit = rf"<number> [{_INNER}{_OUTER}]?(?:{'|'.join(UNITS)})(?![^ ])"
+        template = F.regexp_replace(numbers, unit, "<number> <unit>")
+        return let(F.struct(words.alias("words"), template.alias("template")), of_both)
+
+    return let(_words(text), of_words)
 
 
 def template_windows(text: Column, size: int) -> Column:
-    """Array of ``window, values`` for every ``size`` words of the text.
+    """Array of ``windows, values`` for every ``size`` words of the text.
 
-    ``window`` hashes the template; ``values`` has the words themselves where
-    the template holds a placeholder, else null.  Shorter texts have no window.
+    ``windows`` hashes the window's different templates, the one without names
+    first; ``values`` has the words themselves where a template holds a
+    placeholder, else null.  Shorter texts have no window.
     """
-
     def at(p: Column, i: Column) -> Column:
-        window = F.xxhash64(*[p["hashes"][i + k] for k in range(size)])
-        values = F.when(reduce(or_, [p["filled"][i + k] for k in range(size)]), F.slice(p["own"], i + 1, size))
-        return F.struct(window.alias("window"), values.alias("values"))
+        plain, inner = (F.xxhash64(*[p[t][i + k] for k in range(size)]) for t in ("plain", "inner"))
+        filled = reduce(or_, [p["filled"][i + k] for k in range(size)])
+        named = F.array_distinct(F.array(plain, inner))
+        return F.when(filled, F.struct(named.alias("windows"), F.slice(p["own"], i + 1, size).alias("values"))).otherwise(
+            F.struct(F.array(plain).alias("windows"), F.lit(None).cast("array<string>").alias("values"))
+        )
 
-    def of_template(own: Column, template: Column) -> Column:
-        hashes = F.transform(template, lambda word: F.xxhash64(word))
-        filled = F.zip_with(own, template, lambda a, b: a != b)
+    def of_templates(t: Column) -> Column:
+        hashes = [F.transform(t[name], lambda word: F.xxhash64(word)).alias(name) for name in ("plain", "inner")]
+        filled = F.zip_with(t["own"], t["every"], lambda a, b: a != b)
         return let(
-            F.struct(own.alias("own"), hashes.alias("hashes"), filled.alias("filled")),
+            F.struct(t["own"].alias("own"), *hashes, filled.alias("filled")),
             lambda p: F.when(
                 F.size(p["own"]) >= size,
                 F.transform(F.sequence(F.lit(0), F.size(p["own"]) - size), lambda i: at(p, i)),
             ),
         )
 
-    def of_words(words: Column) -> Column:
-        parts = F.struct(F.split(words, " ").alias("own"), F.split(_template(words), " ").alias("template"))
-        return let(parts, lambda p: of_template(p["own"], p["template"]))
+    return let(_templates(text), of_templates)
 
-    return let(_words(text), of_words)
+
+def _slots(text: Column) -> Column:
+    """``old, fixed`` for every word of a question.
+
+    ``fixed`` words must be exchanged consistently: numbers, units and names.  A
+    capitalised word is a name if it is also capitalised inside a sentence.
+    """
+
+    def of_names(t: Column, names: Column) -> Column:
+        def slot(old: Column, i: Column) -> Column:
+            name = (t["every"][i] != t["plain"][i]) & F.array_contains(names, old)
+            return F.struct(old.alias("old"), ((t["plain"][i] != old) | name).alias("fixed"))
+
+        return F.transform(t["own"], slot)
+
+    def of_templates(t: Column) -> Column:
+        names = F.filter(t["own"], lambda word, i: t["inner"][i] != t["plain"][i])
+        return let(names, lambda n: of_names(t, n))
+
+    return let(_templates(text), of_templates)
 
 
 def find_leaks(
@@ -87,22 +139,32 @@ def find_leaks(
 ) -> DataFrame:
     """``id, item, share, changed`` for every benchmark item found in a document.
 
-    ``share`` is the part of the item's distinct template windows that the
-    document holds, ``least_share`` or more.  ``changed`` tells that values were
-    exchanged; items whose values are exchanged inconsistently are no leak.
+    ``share`` is the part of the item's distinct windows that the document holds
+    by any of their templates, ``least_share`` or more.  ``changed`` tells that
+    values were exchanged; items whose values are exchanged inconsistently are
+    no leak.
     Null texts and items shorter than a window match nothing.
     """
-    asked = benchmark.select(
-        F.col(item).alias("item"), F.posexplode(template_windows(F.col(item_text), window_words)).alias("item_at", "w")
-    ).select("item", "item_at", "w.window", F.col("w.values").alias("item_values")).checkpoint()
-    totals = asked.groupBy("item").agg(F.count_distinct("window").alias("windows"))
+    questions = benchmark.select(
+        F.col(item).alias("item"),
+        _slots(F.col(item_text)).alias("slots"),
+        F.posexplode(template_windows(F.col(item_text), window_words)).alias("item_at", "w"),
+    )
+    asked = questions.select(
+        "item",
+        "item_at",
+        F.col("w.windows")[0].alias("item_window"),
+        F.slice("slots", F.col("item_at") + 1, window_words).alias("slots"),
+        F.explode("w.windows").alias("window"),
+    ).checkpoint()
+    totals = asked.groupBy("item").agg(F.count_distinct("item_window").alias("windows"))
     found = docs.select(
         F.col(id).alias("id"), F.posexplode(template_windows(F.col(text), window_words)).alias("at", "w")
-    ).select("id", "at", "w.window", "w.values")
+    ).select("id", "at", "w.values", F.explode("w.windows").alias("window"))
     # Benchmarks are small; a larger set than this bound is joined by shuffle.
     met = found.join(bounded_broadcast(asked, 500_000), "window").checkpoint()
     covered = (
-        met.groupBy("id", "item").agg(F.count_distinct("window").alias("met"))
+        met.groupBy("id", "item").agg(F.count_distinct("item_window").alias("met"))
         .join(totals, "item")
         .withColumn("share", F.col("met") / F.col("windows"))
         .filter(F.col("share") >= least_share)
@@ -111,18 +173,20 @@ def find_leaks(
     place = ["id", "item", (F.col("at") - F.col("item_at")).alias("place")]
     values = (
         met.filter("values IS NOT NULL")
-        .select(*place, F.explode(F.arrays_zip("item_values", "values")).alias("v"))
-        .select("id", "item", "place", F.col("v.item_values").alias("old"), F.col("v.values").alias("new"))
+        .select(*place, F.explode(F.arrays_zip("slots", "values")).alias("v"))
+        .select("id", "item", "place", "v.slots.old", "v.slots.fixed", F.col("v.values").alias("new"))
         .distinct()
         .groupBy("id", "item", "place")
         .agg(
-            (F.count(F.lit(1)) == F.greatest(F.count_distinct("old"), F.count_distinct("new"))).alias("one_way"),
-            (F.count_distinct("old") == F.count_distinct("new")).alias("both_ways"),
+            (
+                (F.count_if("fixed") == F.count_distinct(F.when(F.col("fixed"), F.col("old"))))
+                & (F.count_if("fixed") == F.count_distinct(F.when(F.col("fixed"), F.col("new"))))
+            ).alias("consistent"),
             F.bool_or(F.col("old") != F.col("new")).alias("changed"),
         )
     )
-    places = met.groupBy(*place).agg(F.count(F.lit(1)).alias("n")).join(values, ["id", "item", "place"], "left")
-    consistent = F.coalesce(F.col("one_way") & F.col("both_ways"), F.lit(True))
+    places = met.groupBy(*place).agg(F.count_distinct("item_at").alias("n")).join(values, ["id", "item", "place"], "left")
+    consistent = F.coalesce("consistent", F.lit(True))
     best = places.groupBy("id", "item").agg(
         F.max(F.struct("n", consistent.alias("consistent"), F.coalesce("changed", F.lit(False)).alias("changed"))).alias("best")
     )

@@ -16,6 +16,11 @@ def test_templates_and_slots(spark, docs):
     assert leaks(spark, docs, rows) == {(1, 1): False, (2, 1): True}
 
 
+def test_passages_in_other_letter_case(spark, docs):
+    shouted = "He said it again and again. " + QUESTION.upper()
+    assert leaks(spark, docs, [(1, QUESTION.lower()), (2, shouted), (3, QUESTION.title())]) == {(i, 1): False for i in (1, 2, 3)}
+
+
 def test_odd_items(spark, docs):
     items = [(1, QUESTION), (1, QUESTION), (2, None), (3, "too short"), (4, "")]
     assert leaks(spark, docs, [(8, QUESTION), (9, "too short")], items) == {(8, 1): False}
