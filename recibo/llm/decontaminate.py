@@ -5,9 +5,10 @@ asked again with other values keeps its template.  Windows of template words
 are joined by hash.  Where the templates meet, the values must be exchanged
 consistently: each value of the question for one value of the document.
 
-Only capitals tell names.  So every window has up to two templates: without
-names, and with the capitalised words inside sentences as names.  The first
-finds a passage in whatever letter case.
+Only capitals tell names, and they also begin sentences.  So every window has
+up to three templates: without names, with the capitalised words inside
+sentences as names, and with all capitalised words as names.  The first finds
+a passage in whatever letter case, the last finds names that begin a sentence.
 """
 
 from __future__ import annotations
@@ -84,16 +85,19 @@ def template_windows(text: Column, size: int) -> Column:
     first; ``values`` has the words themselves where a template holds a
     placeholder, else null.  Shorter texts have no window.
     """
+    # Capitalised words alone are no template: they would match any headline.
+    headline = F.xxhash64(*[F.xxhash64(F.lit("<name>"))] * size)
+
     def at(p: Column, i: Column) -> Column:
-        plain, inner = (F.xxhash64(*[p[t][i + k] for k in range(size)]) for t in ("plain", "inner"))
+        plain, inner, every = (F.xxhash64(*[p[t][i + k] for k in range(size)]) for t in ("plain", "inner", "every"))
         filled = reduce(or_, [p["filled"][i + k] for k in range(size)])
-        named = F.array_distinct(F.array(plain, inner))
+        named = F.array_distinct(F.array_compact(F.array(plain, inner, F.nullif(every, headline))))
         return F.when(filled, F.struct(named.alias("windows"), F.slice(p["own"], i + 1, size).alias("values"))).otherwise(
             F.struct(F.array(plain).alias("windows"), F.lit(None).cast("array<string>").alias("values"))
         )
 
     def of_templates(t: Column) -> Column:
-        hashes = [F.transform(t[name], lambda word: F.xxhash64(word)).alias(name) for name in ("plain", "inner")]
+        hashes = [F.transform(t[name], lambda word: F.xxhash64(word)).alias(name) for name in ("plain", "inner", "every")]
         filled = F.zip_with(t["own"], t["every"], lambda a, b: a != b)
         return let(
             F.struct(t["own"].alias("own"), *hashes, filled.alias("filled")),

@@ -21,6 +21,13 @@ def test_passages_in_other_letter_case(spark, docs):
     assert leaks(spark, docs, [(1, QUESTION.lower()), (2, shouted), (3, QUESTION.title())]) == {(i, 1): False for i in (1, 2, 3)}
 
 
+def test_names_that_begin_sentences(spark, docs):
+    question = "Tom has 5 apples. Tom gives 2 apples to Anna. How many apples does Tom have left?"
+    two_for_one = question.replace("Tom gives", "Kim gives").replace("Tom", "Ben")
+    rows = [(1, question.replace("Tom", "Ben")), (2, two_for_one), (3, "THE NEWS OF TODAY IN A FEW SHORT LINES " * 3)]
+    assert leaks(spark, docs, rows, [(1, question)]) == {(1, 1): True}
+
+
 def test_odd_items(spark, docs):
     items = [(1, QUESTION), (1, QUESTION), (2, None), (3, "too short"), (4, "")]
     assert leaks(spark, docs, [(8, QUESTION), (9, "too short")], items) == {(8, 1): False}
