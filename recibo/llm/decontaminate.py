@@ -145,8 +145,8 @@ def find_leaks(
 
     ``share`` is the part of the item's distinct windows that the document holds
     by any of their templates, ``least_share`` or more.  ``changed`` tells that
-    values were exchanged; items whose values are exchanged inconsistently are
-    no leak.
+    values were exchanged.  Items are no leak if one of their values became
+    several; different values may become the same.
     Null texts and items shorter than a window match nothing.
     """
     questions = benchmark.select(
@@ -182,10 +182,7 @@ def find_leaks(
         .distinct()
         .groupBy("id", "item", "place")
         .agg(
-            (
-                (F.count_if("fixed") == F.count_distinct(F.when(F.col("fixed"), F.col("old"))))
-                & (F.count_if("fixed") == F.count_distinct(F.when(F.col("fixed"), F.col("new"))))
-            ).alias("consistent"),
+            (F.count_if("fixed") == F.count_distinct(F.when(F.col("fixed"), F.col("old")))).alias("consistent"),
             F.bool_or(F.col("old") != F.col("new")).alias("changed"),
         )
     )

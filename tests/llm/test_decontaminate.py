@@ -28,6 +28,13 @@ def test_names_that_begin_sentences(spark, docs):
     assert leaks(spark, docs, rows, [(1, question)]) == {(1, 1): True}
 
 
+def test_different_values_may_become_equal(spark, docs):
+    question = "A basket holds 5 apples and 3 pears, so how many pieces of fruit does the basket hold in all?"
+    same, split = question.replace("5", "4").replace("3", "4"), question.replace("3", "5")
+    assert leaks(spark, docs, [(1, same)], [(1, question)]) == {(1, 1): True}
+    assert leaks(spark, docs, [(1, question)], [(1, split)]) == {}
+
+
 def test_odd_items(spark, docs):
     items = [(1, QUESTION), (1, QUESTION), (2, None), (3, "too short"), (4, "")]
     assert leaks(spark, docs, [(8, QUESTION), (9, "too short")], items) == {(8, 1): False}
