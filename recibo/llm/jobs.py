@@ -68,7 +68,7 @@ def unique_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
-    """Licences that documents carry in a line or as their whole text."""
+    """Licences that documents carry, as their whole text or anywhere in it."""
     return licences.find_licences(_table(spark, root, "documents"), licences.licence_templates(spark))
 
 
