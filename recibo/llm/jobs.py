@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recibo import session
-from recibo.llm import decontaminate, language, licences, line_dedup, mixing, neighbours, repeats, simhash, warc
+from recibo.llm import collocations, decontaminate, language, lexical_search, licences, line_dedup, mixing, neighbours, repeats, simhash, warc
 from recibo.sources.tables import read_dataset_table
 
 # Shares at which sources are mixed, dealt out in turn by source name.
@@ -76,3 +76,13 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice."""
     cut = repeats.remove_repeats(_table(spark, root, "documents"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=20)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_phrases(_table(spark, root, "documents"), top=2000, least=10)
