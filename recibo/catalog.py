@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from recibo import schemas, session
 from recibo.operators import (
-    categorize, cells, cleaning, extract, identity, merge, model, price_history, quality, receipt_checks, reports,
+    categorize, cells, cleaning, extract, identity, linkage, merge, model, price_history, quality, receipt_checks, reports,
 )
 from recibo.plans import incremental, jobs, layers, load, quality_report
 from recibo.plans import refresh as full_refresh
@@ -507,6 +507,18 @@ def product_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return identity.product_identity_groups(read_dataset_table(spark, root, "products"))
 
 
+def match_store_products(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that name the same product in different stores, without barcodes, and who sells it cheapest."""
+    session.ensure_checkpoint_dir(spark)
+    return linkage.match_store_products(read_dataset_table(spark, root, "store_products"))
+
+
+def store_match_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the product groups, measured with the barcodes that matching never sees."""
+    listings = read_dataset_table(spark, root, "store_products")
+    return linkage.pair_quality(match_store_products(spark, root), listings)
+
+
 def predict_product_category(spark: SparkSession, root: str) -> DataFrame:
     """Suggested category for products the category workbook does not cover."""
     return categorize.predict_product_category(*_tables(spark, root, "products", "category_lookup"))
