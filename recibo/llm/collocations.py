@@ -31,7 +31,7 @@ from recibo.llm.columns import written
 
 # A-Z in lower case, tabs as spaces, and marks that end a piece as line feeds.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
-_BLOCK = 1 << 21  # words counted at a time
+_BLOCK = 1 << 19  # words counted at a time
 _KEYS = 1 << 22  # pairs sent to the tasks at a time
 _COUNTS = "lang string, words int, phrase string, n long"
 

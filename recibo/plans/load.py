@@ -21,7 +21,7 @@ from recibo import schemas
 from recibo.operators.merge import conform, upsert_columns
 from recibo.operators.model import dedup_by_key
 from recibo.plans.incremental import MarkStore, key_month_partition, month_partition, read_incremental, touched_partitions
-from recibo.sources.tables import append_table, replace_table, scan_table
+from recibo.sources.tables import append_new, replace_table, scan_table
 
 
 @dataclass(frozen=True)
@@ -159,7 +159,8 @@ def load_table(
             batch.join(set_aside.select(spec.key), spec.key, "left_semi").select(*spec.trusted_schema.fieldNames()),
             pending_path,
         )
-    append_table(checked.filter(~F.col("fits")).drop("_orphan"), paths.violations(spec.name))
+    # A load that stopped before its mark moved on is run again over the same rows.
+    append_new(checked.filter(~F.col("fits")).drop("_orphan"), paths.violations(spec.name), [spec.key, "updated_at"])
     if upto is not None:
         marks.set(consumer, upto)
     return {"loaded": loadable.count()}

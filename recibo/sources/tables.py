@@ -7,18 +7,23 @@ the pipeline; :func:`read_dataset_table` reads one with its declared schema.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from recibo import schemas
 
+# Folder value of rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def dataset_path(root: str, name: str) -> str:
     """Path of table ``name`` inside a dataset folder."""
@@ -46,35 +51,21 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-# What each replacement of a table wrote: the version now current for a
-# partition value (as text; null for tables without partitions).
-VERSIONS_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("version", StringType()),
-        StructField("partition", StringType()),
-        StructField("partition_column", StringType()),
-    ]
-)
-
-
-def _load(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame | None:
+def _load(spark: SparkSession, path: str, schema: StructType, fmt: str, **options: str) -> DataFrame | None:
     """The files at ``path``, or None when there are none."""
     try:
-        return spark.read.format(fmt).schema(schema).load(path)
+        return spark.read.format(fmt).options(**options).schema(schema).load(path)
     except AnalysisException as err:
         if not _is_missing_path(err):
             raise
         return None
 
 
-def _current_versions(spark: SparkSession, path: str) -> list[Row]:
-    """One row per partition of a replaced table; none for other tables."""
-    log = _load(spark, f"{path}.versions/current", VERSIONS_SCHEMA, "parquet")
-    if log is None:
-        return []
-    newest = F.max(F.struct("seq", "version", "partition_column")).alias("newest")
-    return log.groupBy("partition").agg(newest).select("partition", "newest.*").collect()
+def table_name(path: str) -> str:
+    """Name in the catalog of a table that :func:`replace_table` keeps under ``path``."""
+    path = path.rstrip("/")
+    folder = re.sub(r"\W+", "_", path.rsplit("/", 1)[-1]).lower()
+    return f"{folder}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
 
 
 def scan_table(
@@ -87,20 +78,13 @@ def scan_table(
     """Read a table with an optional column list.
 
     A path where no table exists reads as an empty table of the declared
-    schema rather than an error, so a first run needs no special case.  Of a
-    table written by :func:`replace_table` the current version is read.
+    schema rather than an error, so a first run needs no special case.  A
+    table written by :func:`replace_table` is read through the catalog.
     """
-    current = _current_versions(spark, path)
-    if current:
-        column = current[0]["partition_column"]
-        stored = schema.fieldNames() + [c for c in ("version", column) if c and c not in schema.fieldNames()]
-        types = {f.name: f for f in schema.fields}
-        df = _load(spark, f"{path}.versions/data", StructType([types.get(c, StructField(c, StringType())) for c in stored]), fmt)
-        if column:
-            wanted = [(F.col("version") == r["version"]) & F.col(column).cast("string").eqNullSafe(F.lit(r["partition"])) for r in current]
-            df = df.filter(reduce(or_, wanted))
-        else:
-            df = df.filter(F.col("version") == current[0]["version"])
+    if spark.catalog.tableExists(table_name(path)):
+        df = spark.table(table_name(path))
+    elif _load(spark, f"{path}.versions", schema, fmt, recursiveFileLookup="true") is not None:
+        raise RuntimeError(f"{path} was written by a session whose catalog is gone; use a catalog that outlives sessions")
     else:
         df = _load(spark, path, schema, fmt)
     if df is None:
@@ -124,27 +108,47 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: S
     return True
 
 
+def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> bool:
+    """Append the rows whose ``keys`` (nulls included) the table at ``path`` does not hold yet.
+
+    A job that runs again over the same rows so lists nothing twice.
+    """
+    known = scan_table(df.sparkSession, path, StructType([df.schema[k] for k in keys])).alias("known")
+    same = reduce(and_, [F.col(f"new.{k}").eqNullSafe(F.col(f"known.{k}")) for k in keys])
+    return append_table(df.alias("new").join(known, same, "left_anti"), path)
+
+
+def _sql_text(value: str | None) -> str:
+    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
     """Make ``df`` the content of the table at ``path``, for :func:`scan_table`.
 
-    The rows are written as a new version beside the old one; readers switch
-    to it with one small file at the end, so a write that fails half-way
-    leaves the old table as it was.  ``df`` may read the table itself.  With
-    ``partition_by`` only the partitions present in ``df`` are replaced, all at
-    once.  Old versions stay under ``<path>.versions/data``.
+    The rows are written to a folder of their own under ``<path>.versions``; then
+    an external catalog table (:func:`table_name`) is pointed to it.  A write that
+    fails half-way leaves the old table current, and ``df`` may read the table
+    itself.  With ``partition_by`` (a date column) only the partitions present in
+    ``df`` are switched, one after the other.  Folders no longer in use stay until
+    someone deletes them.
     """
-    spark, version = df.sparkSession, f"v{uuid.uuid4().hex}"
+    spark, name, target = df.sparkSession, table_name(path), f"{path}.versions/{uuid.uuid4().hex}"
     # Few files per partition; adaptive execution splits a large one.
     writer = (df.hint("rebalance", partition_by) if partition_by else df).write.format(fmt)
-    target = f"{path}.versions/data/version={version}"
     (writer.partitionBy(partition_by) if partition_by else writer).save(target)
-    seq = max((r["seq"] for r in _current_versions(spark, path)), default=0) + 1
-    if partition_by:
+    if not spark.catalog.tableExists(name):
+        columns = StructType([StructField(f.name, f.dataType) for f in df.schema.fields]).toDDL()
+        parts = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} {parts} LOCATION {_sql_text(target)}")
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+    elif partition_by:
         # Read back from the folder names, without the rows.
-        values = spark.read.format(fmt).schema(StructType([StructField(partition_by, StringType())])).load(target).distinct()
-        partitions = [r[0] for r in values.collect()]
+        folders = spark.read.format(fmt).schema(StructType([StructField(partition_by, StringType())])).load(target)
+        known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for (value,) in folders.distinct().collect():
+            folder = f"{partition_by}={_NULL_PARTITION if value is None else value}"
+            spec, place = f"PARTITION ({partition_by} = {_sql_text(value)})", _sql_text(f"{target}/{folder}")
+            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {place}" if folder in known else f"ALTER TABLE {name} ADD {spec} LOCATION {place}")
     else:
-        partitions = [None]
-    if partitions:
-        rows = [(seq, version, p, partition_by) for p in partitions]
-        spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}.versions/current")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(target)}")

@@ -10,7 +10,7 @@ from recibo import catalog, schemas
 from recibo.operators import merge
 from recibo.plans import incremental, layers, load
 from recibo.plans.incremental import MarkStore
-from recibo.sources.tables import read_dataset_table, replace_table, scan_table
+from recibo.sources.tables import read_dataset_table, replace_table, scan_table, table_name
 
 T = "k string, a string, b string"
 
@@ -134,3 +134,14 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, scratch):
     # Only the partitions of the new rows are replaced, the one without a value included.
     replace_table(spark.createDataFrame([(4, None, "new")], schema), path, partition_by="month")
     assert sorted(map(tuple, scan_table(spark, path, schema).collect())) == [old[0], old[2], (4, None, "new")]
+
+
+def test_the_catalog_holds_the_current_version(spark, scratch):
+    path, schema = f"{scratch}/stores", StructType.fromDDL("k long")
+    for k in (1, 2):
+        replace_table(spark.range(k, k + 1).withColumnRenamed("id", "k"), path)
+        assert spark.table(table_name(path)).first()["k"] == scan_table(spark, path, schema).first()["k"] == k
+    # A session with another catalog must not take the table for empty.
+    spark.sql(f"DROP TABLE {table_name(path)}")
+    with pytest.raises(RuntimeError, match="catalog"):
+        scan_table(spark, path, schema)
