@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from recibo import schemas, session
 from recibo.operators import (
-    categorize, cells, cleaning, extract, identity, linkage, merge, model, price_history, quality, receipt_checks, reports,
+    categorize, cells, cleaning, extract, forecast, identity, linkage, merge, model, price_history, quality, receipt_checks, reports, spend, stores,
 )
-from recibo.plans import incremental, jobs, layers, load, quality_report
+from recibo.plans import incremental, jobs, layers, load, quality_report, summaries
 from recibo.plans import refresh as full_refresh
 from recibo.plans.incremental import MarkStore
 from recibo.plans.layers import TrustedPaths
@@ -123,6 +123,38 @@ def correct_misread_quantities(spark: SparkSession, root: str) -> DataFrame:
     return receipt_checks.correct_misread_quantities(*_tables(spark, root, "shopping", "nfe_information"))
 
 
+def forecast_next_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """When each product will be bought again and how much of it, with the forecast's past error."""
+    return forecast.forecast_next_purchase(read_dataset_table(spark, root, "shopping"))
+
+
+def spend_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Spend of everything, each category, subcategory and product, with its share of the level above."""
+    return spend.spend_drilldown(_purchase_prices(spark, root, spend.DRILLDOWN_COLUMNS))
+
+
+def rolling_year_report(spark: SparkSession, root: str) -> DataFrame:
+    """Spend, receipts and products of the last twelve months, per month and store, from stored monthly parts."""
+    work = session.work_dir(spark, "rolling-year")
+    tables = _tables(spark, root, "shopping", "products", "nfe_information", "market")
+    summaries.refresh_monthly_parts(spark, *tables, f"{work}/parts", MarkStore(spark, f"{work}/marks"))
+    return spend.rolling_year_report(scan_table(spark, f"{work}/parts", summaries.MONTHLY_PARTS))
+
+
+def store_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each store's name, state registration and state stayed the same, in a new table."""
+    work = session.work_dir(spark, "store-history")
+    headers = read_dataset_table(spark, root, "cleaned_headers")
+    summaries.refresh_store_history(spark, headers, f"{work}/history", MarkStore(spark, f"{work}/marks"))
+    return scan_table(spark, f"{work}/history", summaries.STORE_HISTORY)
+
+
+def store_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each receipt's store as it was called on the day of purchase."""
+    receipts, headers, market = _tables(spark, root, "nfe_information", "cleaned_headers", "market")
+    return stores.store_at_purchase(receipts, stores.store_history(headers), market)
+
+
 # --- requests ------------------------------------------------------------------
 
 def fetch_requests(spark: SparkSession, root: str) -> DataFrame:

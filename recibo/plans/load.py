@@ -36,12 +36,14 @@ class ServingTable:
     update_columns: tuple[str, ...]
     parents: tuple[tuple[str, str, str], ...] = field(default=())  # (column, parent table, parent key)
     partitions: Callable[[], dict[str, Column]] | None = None  # gives one name -> expression over a row
+    bucket_by: str | None = None  # tables bucketed alike join on this column without a shuffle
 
 
 MARKET = ServingTable("market", schemas.MARKET, schemas.SERVING_MARKET, "cnpj", ("updated_at",))
 NFE_INFORMATION = ServingTable(
     "nfe_information", schemas.NFE_INFORMATION, schemas.SERVING_NFE_INFORMATION, "chave_de_acesso",
     ("updated_at",), parents=(("cnpj", "market", "cnpj"),), partitions=lambda: key_month_partition("chave_de_acesso"),
+    bucket_by="chave_de_acesso",
 )
 PRODUCTS = ServingTable(
     "products", schemas.PRODUCTS, schemas.SERVING_PRODUCTS, "uid",
@@ -51,7 +53,7 @@ SHOPPING = ServingTable(
     "shopping", schemas.SHOPPING, schemas.SERVING_SHOPPING, "uid",
     ("product_uid", "descricao", "reference_date", "quantidade", "unidade", "valor_unitario", "updated_at"),
     parents=(("chave_de_acesso", "nfe_information", "chave_de_acesso"), ("product_uid", "products", "uid")),
-    partitions=lambda: month_partition("reference_date"),
+    partitions=lambda: month_partition("reference_date"), bucket_by="chave_de_acesso",
 )
 # Parents first, so children always find them.
 LOAD_ORDER = (MARKET, NFE_INFORMATION, PRODUCTS, SHOPPING)
@@ -104,7 +106,7 @@ def _upsert_serving(spark: SparkSession, rows: DataFrame, spec: ServingTable, pa
     stored = StructType([*spec.serving_schema.fields, StructField(part, DateType())])
     rows = rows.withColumns(parts)
     target = touched_partitions(spark, scan_table(spark, path, stored), rows, [part])
-    replace_table(upsert_columns(target, rows, [spec.key], spec.update_columns), path, partition_by=part)
+    replace_table(upsert_columns(target, rows, [spec.key], spec.update_columns), path, partition_by=part, bucket_by=spec.bucket_by)
 
 
 class OrphanRowsError(RuntimeError):

@@ -122,23 +122,37 @@ def _sql_text(value: str | None) -> str:
     return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
+def replace_table(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None, bucket_by: str | None = None, buckets: int = 8
+) -> None:
     """Make ``df`` the content of the table at ``path``, for :func:`scan_table`.
 
     The rows are written to a folder of their own under ``<path>.versions``; then
     an external catalog table (:func:`table_name`) is pointed to it.  A write that
     fails half-way leaves the old table current, and ``df`` may read the table
     itself.  With ``partition_by`` (a date column) only the partitions present in
-    ``df`` are switched, one after the other.  Folders no longer in use stay until
-    someone deletes them.
+    ``df`` are switched, one after the other.  Tables with the same number of
+    ``buckets`` by a column join on it without a shuffle.  Folders no longer in use
+    stay until someone deletes them.
     """
     spark, name, target = df.sparkSession, table_name(path), f"{path}.versions/{uuid.uuid4().hex}"
-    # Few files per partition; adaptive execution splits a large one.
-    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.format(fmt)
-    (writer.partitionBy(partition_by) if partition_by else writer).save(target)
+    if bucket_by:
+        df = df.repartition(buckets, bucket_by)  # a file per bucket, in each partition
+    elif partition_by:
+        df = df.hint("rebalance", partition_by)  # few files per partition; adaptive execution splits a large one
+    writer = df.write.format(fmt)
+    writer = writer.partitionBy(partition_by) if partition_by else writer
+    if bucket_by:
+        # Spark writes buckets only to tables; dropping an external one leaves its files.
+        written = f"{name}_{uuid.uuid4().hex}"
+        writer.bucketBy(buckets, bucket_by).sortBy(bucket_by).option("path", target).saveAsTable(written)
+        spark.sql(f"DROP TABLE {written}")
+    else:
+        writer.save(target)
     if not spark.catalog.tableExists(name):
         columns = StructType([StructField(f.name, f.dataType) for f in df.schema.fields]).toDDL()
         parts = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        parts += f" CLUSTERED BY ({bucket_by}) SORTED BY ({bucket_by}) INTO {buckets} BUCKETS" if bucket_by else ""
         spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} {parts} LOCATION {_sql_text(target)}")
         if partition_by:
             spark.sql(f"MSCK REPAIR TABLE {name}")

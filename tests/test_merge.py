@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recibo import catalog, schemas
-from recibo.operators import merge
+from recibo.operators import merge, reports
 from recibo.plans import incremental, layers, load
 from recibo.plans.incremental import MarkStore
 from recibo.sources.tables import read_dataset_table, replace_table, scan_table, table_name
@@ -145,3 +145,14 @@ def test_the_catalog_holds_the_current_version(spark, scratch):
     spark.sql(f"DROP TABLE {table_name(path)}")
     with pytest.raises(RuntimeError, match="catalog"):
         scan_table(spark, path, schema)
+
+
+def test_serving_lines_meet_their_receipts_without_a_shuffle(spark, small, scratch):
+    paths = load.ServingPaths(scratch)
+    load.load_all(spark, {t.name: read_dataset_table(spark, small, t.name) for t in load.LOAD_ORDER}, paths)
+    served = {t.name: scan_table(spark, paths.table(t.name), t.serving_schema) for t in load.LOAD_ORDER}
+    report = reports.purchases(*(served[n] for n in ("shopping", "products", "nfe_information", "market")))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [chave_de_acesso" in plan
+    assert "hashpartitioning" not in plan
+    assert report.count() == served["shopping"].count() > 0
