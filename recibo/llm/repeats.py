@@ -10,8 +10,8 @@ Sorting every suffix would move hundreds of bytes for each byte of text, so:
 2. What is left is sorted as suffixes that start at anchors.  Tasks exchange
    sorted, front-coded runs.  A loser tree merges them and compares two
    suffixes only behind the prefix they are known to share.
-3. Suffixes that share their anchor stand together in that order; there it is
-   exact which strings around the anchor occur twice.
+3. The prefixes that neighbours in that order share tell which strings around an
+   anchor occur twice, together with what the texts share before it.
 
 An anchor with very many different neighbourhoods is not gathered: there the
 strings themselves are counted by hash, with partial sums.
@@ -195,21 +195,32 @@ def _string_hashes(before: list[bytes], after: list[bytes], rule: Rule) -> np.nd
     return found
 
 
-def _reach(groups: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Greatest and least distance at which each member's string occurs in its group again, -1 if none."""
-    most, least = np.full(len(groups), -1), np.full(len(groups), -1)
-    salt = groups.astype(np.uint64) * np.uint64(_BASE)
-    for distance in range(hashes.shape[1]):
-        own = hashes[:, distance]
-        salted = own ^ salt
-        order = np.argsort(salted)
-        same = salted[order[1:]] == salted[order[:-1]]
-        again = np.zeros(len(groups), bool)
-        again[order[1:][same]] = again[order[:-1][same]] = True
-        again &= own != 0
-        most[again] = distance
-        least[again & (least < 0)] = distance
-    return most, least
+def reach(shared: list[int], before: list[bytes], length: int) -> tuple[list[int], list[int]]:
+    """How far strings of ``length`` bytes that occur twice reach before and after each anchor; 0, 0 if there are none.
+
+    The anchors are equal and their suffixes sorted; ``shared`` has the bytes that
+    each suffix shares with the one before it.  Suffixes sharing as many bytes stand
+    together.  Among them, the neighbours in the order of the texts before the
+    anchors, read backwards, share most on that side.
+    """
+    backwards = [b[::-1] for b in before]
+    order = sorted(range(len(before)), key=backwards.__getitem__)
+    rank = {member: place for place, member in enumerate(order)}
+    left, right = [0] * len(before), [0] * len(before)
+    together = [(0, len(before))]
+    while together:
+        low, high = together.pop()
+        inner = shared[low + 1 : high]
+        after = min(inner)
+        members = sorted(range(low, high), key=rank.__getitem__)
+        for pair in zip(members, members[1:]):
+            common = _shared(backwards[pair[0]], backwards[pair[1]], 0)
+            if common + after >= length:
+                for member in pair:
+                    left[member], right[member] = max(left[member], common), max(right[member], after)
+        cuts = [low, *(low + 1 + i for i, s in enumerate(inner) if s == after), high]
+        together += [(a, b) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
+    return left, right
 
 
 _RUN_SCHEMA = "part long, run long, place long, shared int, rest binary, before binary, row long, at long, open boolean"
@@ -254,30 +265,22 @@ def _write_runs(rule: Rule, parts: int):
 def _merge_parts(rule: Rule):
     """Spans of bytes to remove, from the merged runs of each part."""
 
-    def spans(members: list[tuple]) -> pd.DataFrame:
-        """``members``: group, suffix, before, row, at, open."""
-        most, least = _reach(np.array([m[0] for m in members]), _string_hashes([m[2] for m in members], [m[1] for m in members], rule))
-        found = [
-            (m[3], m[4] - a, m[4] - b + rule.length) for m, a, b in zip(members, most.tolist(), least.tolist()) if m[5] and a >= 0
-        ]
-        return pd.DataFrame(found, columns=["row", "low", "high"], dtype="int64")
+    def spans(members: list[tuple]) -> list[tuple[int, int, int]]:
+        """``members`` of one anchor: shared, before, row, at, open."""
+        left, right = reach([m[0] for m in members], [m[1] for m in members], rule.length)
+        return [(m[2], m[3] - a, m[3] + b) for m, a, b in zip(members, left, right) if m[4] and b]
 
     def merged(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
         by_run = [r for _, r in part.groupby("run", sort=True)]
         columns = [list(zip(r["before"], r["row"], r["at"], r["open"])) for r in by_run]
-        group, members, start = 0, [], 0
-        for run, place, shared, suffix in merge_runs([list(zip(r["shared"], r["rest"])) for r in by_run]):
+        found, members = [], []
+        for run, place, shared, _ in merge_runs([list(zip(r["shared"], r["rest"])) for r in by_run]):
             if shared < rule.anchor:
-                group += 1
-                if len(members) - start == 1:  # alone with its anchor
-                    members.pop()
-                start = len(members)
-                if start >= 4096:
-                    yield spans(members)
-                    members, start = [], 0
-            members.append((group, suffix, *columns[run][place]))
-        if members:
-            yield spans(members)
+                found += spans(members) if len(members) > 1 else []
+                members = []
+            members.append((shared, *columns[run][place]))
+        found += spans(members) if len(members) > 1 else []
+        yield pd.DataFrame(found, columns=["row", "low", "high"], dtype="int64")
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []

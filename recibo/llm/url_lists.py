@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recibo.llm.columns import written
+
 # What an entry can say, from weakest to strongest on the same day.
 ACTIONS = ("lift", "allow", "block")
 
@@ -75,22 +77,24 @@ def judge_captures(
     host or the fetch time is null.  ``captures`` counts equal rows.
     """
     rows = captures.select(F.col(id).alias("id"), F.col(url).alias("url"), F.col(fetched_at).alias("fetched_at"))
-    keyed = rows.groupBy("id", "url", "fetched_at").agg(F.count(F.lit(1)).alias("captures")).withColumn(
-        "covering", F.explode_outer(url_patterns(F.col("url")))
-    )
+    distinct = rows.groupBy("id", "url", "fetched_at").agg(F.count(F.lit(1)).alias("captures"))
+    keyed = distinct.withColumn("covering", F.explode(url_patterns(F.col("url"))))
+    # A table of its own, so that the join has its own shuffle and a domain with many pages can be split.
+    periods = written(validity(entries), "periods")
     day = F.to_date("fetched_at")
     in_force = (
         (F.col("covering") == F.col("pattern"))
         & (day >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     )
-    found = F.when(
-        F.col("pattern").isNotNull(), F.struct(F.length("pattern").alias("size"), "pattern", "action", "valid_from")
-    )
+    found = F.struct(F.length("pattern").alias("size"), "pattern", "action", "valid_from")
+    # Patterns not in force fall out here; every capture comes back with the union.
+    met = keyed.join(periods, in_force).select("id", "url", "fetched_at", F.lit(0).cast("long").alias("captures"), found.alias("found"))
     return (
-        keyed.join(validity(entries), in_force, "left")
+        distinct.withColumn("found", F.lit(None).cast(met.schema["found"].dataType))
+        .unionByName(met)
         .groupBy("id", "url", "fetched_at")
-        .agg(F.max("captures").alias("captures"), F.max(found).alias("found"))
+        .agg(F.max("captures").alias("captures"), F.max("found").alias("found"))
         .select(
             F.col("id").alias(id),
             F.col("url").alias(url),

@@ -55,6 +55,21 @@ def test_merge_equals_a_sort():
             assert b[2] == len(a[3]) - len(a[3][repeats._shared(a[3], b[3], 0) :])
 
 
+def test_shared_prefixes_tell_how_far_repeats_reach():
+    rng = random.Random(4)
+    for _ in range(300):
+        text = lambda n: bytes(rng.choice(b"ab") for _ in range(n))
+        rows = sorted((b"anchor" + text(6), text(rng.randint(0, 5))) for _ in range(rng.randint(2, 9)))
+        common = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        shared = [0, *(common(a[0], b[0]) for a, b in zip(rows, rows[1:]))]
+        met = [
+            [(common(a[1][::-1], b[1][::-1]), common(a[0], b[0])) for j, b in enumerate(rows) if i != j] for i, a in enumerate(rows)
+        ]
+        long = [[p for p in pairs if sum(p) >= 11] or [(0, 0)] for pairs in met]
+        expected = [max(p[0] for p in pairs) for pairs in long], [max(p[1] for p in pairs) for pairs in long]
+        assert repeats.reach(shared, [r[1] for r in rows], 11) == expected
+
+
 def test_odd_rows_and_empty_table(docs, odd_docs):
     assert repeats.remove_repeats(odd_docs).count() == odd_docs.count()
     assert repeats.remove_repeats(docs([])).isEmpty()

@@ -1,3 +1,6 @@
+import random
+from datetime import date, datetime, timedelta
+
 from recibo.llm import url_lists
 
 ENTRIES = [
@@ -31,3 +34,30 @@ def test_verdict_as_of_fetch_time(spark):
 
 def test_empty_tables(spark):
     assert judge(spark, []) == {}
+    captures = spark.createDataFrame([(1, "http://a.org/", datetime(2024, 1, 1))], "page_id long, url string, fetched_at timestamp")
+    entries = spark.createDataFrame([], "pattern string, action string, listed_on date")
+    assert [r["verdict"] for r in url_lists.judge_captures(captures, entries).collect()] == ["unlisted"]
+
+
+def test_equals_looking_up_every_capture(spark):
+    rng = random.Random(8)
+    hosts = ["a.org", "b.a.org", "c.b.a.org", "d.net", "org"]
+    patterns = hosts + [f"{h}/{p}" for h in hosts for p in ("x", "x/y", "z")]
+    day = lambda: date(2024, 1, 1) + timedelta(days=rng.randrange(60))
+    entries = [(rng.choice(patterns), rng.choice(url_lists.ACTIONS), day()) for _ in range(150)]
+    captures = [(i, f"http://{rng.choice(hosts)}/{rng.choice(['', 'x', 'x/y', 'x/y/q', 'z'])}", datetime.combine(day(), datetime.min.time())) for i in range(400)]
+
+    def verdict(url, when):
+        host, _, path = url.removeprefix("http://").partition("/")
+        parts = path.split("/") if path else []
+        covering = [host.split(".", i)[i] for i in range(host.count(".") + 1)] + ["/".join([host, *parts[: i + 1]]) for i in range(len(parts))]
+        for pattern in sorted(covering, key=len, reverse=True):
+            told = [(d, url_lists.ACTIONS.index(a)) for p, a, d in entries if p == pattern and d <= when.date()]
+            if told and max(told)[1]:
+                return url_lists.ACTIONS[max(told)[1]], pattern
+        return "unlisted", None
+
+    found = url_lists.judge_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), spark.createDataFrame(entries, "pattern string, action string, listed_on date")
+    )
+    assert {r["page_id"]: (r["verdict"], r["pattern"]) for r in found.collect()} == {i: verdict(u, t) for i, u, t in captures}
