@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from recibo import schemas, session
 from recibo.operators import (
-    categorize, cells, cleaning, extract, forecast, identity, linkage, merge, model, price_history, quality, receipt_checks, reports, spend, stores,
+    categorize, cells, cleaning, extract, forecast, identity, landing_audit, linkage, merge, model, pack_sizes, price_history, quality, receipt_checks, reports, spend, stores,
 )
 from recibo.plans import incremental, jobs, layers, load, quality_report, summaries
 from recibo.plans import refresh as full_refresh
@@ -128,6 +128,11 @@ def forecast_next_purchase(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_next_purchase(read_dataset_table(spark, root, "shopping"))
 
 
+def price_per_measure(spark: SparkSession, root: str) -> DataFrame:
+    """Latest price per kilo or litre of each product at each store, whatever the pack size."""
+    return pack_sizes.price_per_measure(_purchase_prices(spark, root, pack_sizes.MEASURE_COLUMNS))
+
+
 def spend_drilldown(spark: SparkSession, root: str) -> DataFrame:
     """Spend of everything, each category, subcategory and product, with its share of the level above."""
     return spend.spend_drilldown(_purchase_prices(spark, root, spend.DRILLDOWN_COLUMNS))
@@ -373,6 +378,12 @@ def zip_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     return extract.zip_raw_rows(_page_parts(spark, root))
 
 
+def audit_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed receipt page checked against the raw file it became."""
+    parts = documents.page_parts(read_dataset_table(spark, root, "landed_pages")).checkpoint()
+    return landing_audit.audit_landing(parts, read_dataset_table(spark, root, "raw_receipt_rows"))
+
+
 # --- quality ------------------------------------------------------------------------------------
 
 def _model_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -526,6 +537,13 @@ def load_items(spark: SparkSession, root: str) -> DataFrame:
     return _load_through(spark, root, "shopping")
 
 
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read and rules broken per table, counted while new serving tables are loaded."""
+    counts = load.load_all(spark, _model_tables(spark, root), ServingPaths(session.work_dir(spark, "load-audit")), audit=True)
+    rows = [(name, *[found[c] for c in load.AUDIT_COUNTS]) for name, found in counts.items()]
+    return spark.createDataFrame(rows, ", ".join(["tabela string", *[f"{c} long" for c in load.AUDIT_COUNTS]]))
+
+
 def scan_table_query(spark: SparkSession, root: str) -> DataFrame:
     """Products read with a column list (a missing table reads empty)."""
     return scan_table(spark, dataset_path(root, "products"), schemas.PRODUCTS, ["uid", "codigo", "ean"])

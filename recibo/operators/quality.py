@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,24 @@ def check_foreign_keys(tables: dict[str, DataFrame], rules=FOREIGN_KEYS) -> Data
     return _union(found)
 
 
+def flag_violations(rows: DataFrame, name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Adds ``tamanho_invalido`` and ``sem_referencia`` to rows of table ``name``.
+
+    They tell whether a row has a value of the wrong length, and one without a
+    parent in ``tables``: the values that :func:`check_lengths` and
+    :func:`check_foreign_keys` list.
+    """
+    wrong = [F.col(c).isNotNull() & (F.length(c) != length) for table, c, length in LENGTH_RULES if table == name]
+    missing = []
+    for rule, child, column, parent, key in FOREIGN_KEYS:
+        if child == name:
+            values = orphans(rows, column, tables[parent], key).select(column, F.lit(True).alias(f"_{rule}"))
+            rows = rows.join(values, column, "left")
+            missing.append(f"_{rule}")
+    orphaned = reduce(or_, [F.col(m).isNotNull() for m in missing], F.lit(False))
+    return rows.withColumns({"tamanho_invalido": reduce(or_, wrong, F.lit(False)), "sem_referencia": orphaned}).drop(*missing)
+
+
 # Reference SQL (DuckDB dialect) for the checks, over the tables registered
 # as views under their own names.
 CHECK_PRIMARY_KEYS_SQL = """

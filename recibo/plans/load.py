@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from recibo import schemas
+from recibo.operators import quality
 from recibo.operators.merge import conform, upsert_columns
 from recibo.operators.model import dedup_by_key
 from recibo.plans.incremental import MarkStore, key_month_partition, month_partition, read_incremental, touched_partitions
@@ -109,6 +110,17 @@ def _upsert_serving(spark: SparkSession, rows: DataFrame, spec: ServingTable, pa
     replace_table(upsert_columns(target, rows, [spec.key], spec.update_columns), path, partition_by=part, bucket_by=spec.bucket_by)
 
 
+AUDIT_COUNTS = ("linhas_lidas", "chaves_repetidas", "tamanho_invalido", "sem_referencia")
+
+
+def _count_read(rows: DataFrame, name: str, references: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """The rows, written once, with what was counted while they were written."""
+    seen, flags = Observation(), ("tamanho_invalido", "sem_referencia")
+    counts = [F.count(F.lit(1)).alias("linhas_lidas"), *[F.count_if(F.col(c)).alias(c) for c in flags]]
+    rows = quality.flag_violations(rows, name, references).observe(seen, *counts).drop(*flags).checkpoint(eager=True)
+    return rows, seen.get
+
+
 class OrphanRowsError(RuntimeError):
     """Raised by a strict load when rows reference parents not yet served."""
 
@@ -120,9 +132,14 @@ def load_table(
     paths: ServingPaths,
     marks: MarkStore,
     strict: bool = False,
+    references: dict[str, DataFrame] | None = None,
 ) -> dict:
     """Load one trusted table into its serving table; returns row counts.
 
+    With ``references`` (the trusted tables) they include :data:`AUDIT_COUNTS`
+    for the rows read: how many there are, repeat a key, have a value of the
+    wrong length or one without a parent.  They are counted while the load writes.
+
     With ``strict`` a load whose rows reference missing parents fails before
     writing anything, instead of setting those rows aside.
     """
@@ -134,20 +151,30 @@ def load_table(
     pending = scan_table(spark, pending_path, spec.trusted_schema) if spec.parents else None
     if upto is not None:
         new_rows = new_rows.filter(F.col("updated_at") <= F.lit(upto).cast("timestamp_ntz"))
+    counts, own, read = dict.fromkeys(AUDIT_COUNTS, 0) if references else {}, Observation(), []
+    if references and upto is not None:
+        new_rows, counts = _count_read(new_rows, spec.name, references)
+        read = [StructField("_read", BooleanType())]
+        new_rows = new_rows.withColumn("_read", F.lit(True))
+        pending = None if pending is None else pending.withColumn("_read", F.lit(False))
     batch = new_rows if pending is None else new_rows.unionByName(pending)
     # One row per key: copies collapse, and a newer trusted row wins over an
     # older one still pending from an earlier load.
     batch = dedup_by_key(batch, [spec.key], ["updated_at"])
     if batch.isEmpty():
-        return {"loaded": 0}
+        return {"loaded": 0, **counts}
 
-    checked = conform(batch, spec.serving_schema)
+    checked = conform(batch, StructType([*spec.serving_schema.fields, *read]))
     if spec.parents:
         checked = _with_parent_flags(checked, spark, spec, paths)
     else:
         checked = checked.withColumn("_orphan", F.lit(False))
+    if read:
+        checked = checked.observe(own, F.count_if(F.col("_read") & F.col(spec.key).isNotNull()).alias("keys")).drop("_read")
     # Materialised once: it feeds the upsert, the pending set and the violations.
     checked = checked.checkpoint(eager=True)
+    if read:
+        counts["chaves_repetidas"] = counts["linhas_lidas"] - own.get["keys"]
     if strict and not checked.filter(F.col("_orphan")).isEmpty():
         raise OrphanRowsError(f"{spec.name}: rows reference parents that are not served yet")
 
@@ -165,20 +192,21 @@ def load_table(
     append_new(checked.filter(~F.col("fits")).drop("_orphan"), paths.violations(spec.name), [spec.key, "updated_at"])
     if upto is not None:
         marks.set(consumer, upto)
-    return {"loaded": loadable.count()}
+    return {"loaded": loadable.count(), **counts}
 
 
 LOAD_BY_NAME = {t.name: t for t in LOAD_ORDER}
 
 
 def load_all(
-    spark: SparkSession, trusted: dict[str, DataFrame], paths: ServingPaths, names: Sequence[str] | None = None
+    spark: SparkSession, trusted: dict[str, DataFrame], paths: ServingPaths, names: Sequence[str] | None = None,
+    audit: bool = False,
 ) -> dict[str, dict]:
-    """Load the given trusted tables in parent-first order."""
+    """Load the given trusted tables in parent-first order; with ``audit`` also count rule breaks."""
     marks = MarkStore(spark, paths.marks)
     wanted = set(names or trusted)
     return {
-        spec.name: load_table(spark, trusted[spec.name], spec, paths, marks)
+        spec.name: load_table(spark, trusted[spec.name], spec, paths, marks, references=trusted if audit else None)
         for spec in LOAD_ORDER
         if spec.name in wanted
     }

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recibo import catalog
-from recibo.operators import price_history, receipt_checks, reports
+from recibo.operators import pack_sizes, price_history, receipt_checks, reports
 
 D = decimal.Decimal
 REPORT_SQL = {
@@ -17,6 +17,7 @@ REPORT_SQL = {
     "price_by_market": reports.PRICE_BY_MARKET_SQL,
     "cheapest_market_per_product": reports.CHEAPEST_MARKET_PER_PRODUCT_SQL,
     "price_trend_by_product": reports.PRICE_TREND_BY_PRODUCT_SQL,
+    "price_per_measure": pack_sizes.PRICE_PER_MEASURE_SQL,
     "spend_by_category": reports.SPEND_BY_CATEGORY_SQL,
     "recurrence": reports.RECURRENCE_SQL,
     "monthly_spend": reports.MONTHLY_SPEND_SQL,
