@@ -163,7 +163,9 @@ def _windows(docs: DataFrame, templates: DataFrame, least_dice: float, id: str,
     missing = F.floor(F.count(F.lit(1)).over(Window.partitionBy("of")) * (1 - least_dice / (2 - least_dice)))
     rank = F.row_number().over(Window.partitionBy("of").orderBy(F.desc("chars"), "pair"))
     telling = first.withColumns({"rank": rank, "missing": missing}).filter("rank <= missing + 1").select("pair", "at", "length")
-    words = docs.select(F.col(id).alias("_of"), F.xxhash64(text).alias("_version"), F.posexplode(_pairs_in_order(F.col(text))).alias("place", "pair"))
+    # The text is hashed before its words become rows, not once for each of them.
+    versions = docs.select(F.col(id).alias("_of"), F.xxhash64(text).alias("_version"), _pairs_in_order(F.col(text)).alias("pairs"))
+    words = versions.select("_of", "_version", F.posexplode("pairs").alias("place", "pair"))
     starts = (
         words.join(bounded_broadcast(telling), "pair")
         .groupBy("_of", "_version", "length", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"))

@@ -25,9 +25,9 @@ _LINE = ["h1", "h2"]
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     """``_id, _version, at, line, h1, h2`` of all lines that are not blank."""
-    lines = docs.select(
-        F.col(id).alias("_id"), F.xxhash64(text).alias("_version"), F.posexplode(F.split(text, "\n")).alias("at", "line")
-    )
+    # The text is hashed before its lines become rows, not once for each of them.
+    versions = docs.select(F.col(id).alias("_id"), F.xxhash64(text).alias("_version"), F.split(text, "\n").alias("lines"))
+    lines = versions.select(*_DOC, F.posexplode("lines").alias("at", "line"))
     lines = lines.withColumn("line", F.trim(F.lower("line"))).filter(F.col("line").rlike(r"[^\s\p{Z}]"))
     return lines.withColumns({"h1": F.xxhash64("line"), "h2": F.hash("line")})
 

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours over robust-pruned directed graphs.
 
-Vectors are dealt into shards of bounded size.  Each shard grows a graph: a
+Vectors are dealt into one shard for each core.  Each shard grows a graph: a
 greedy search proposes neighbours for every new vector, and relaxed distance
 pruning keeps those that lead in different directions.  Queries visit every
 shard with a beam search, and the best of all shards are ranked together.
@@ -12,12 +12,15 @@ puts all vectors of a shard on one sphere, where both orders are the same.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recibo.llm.columns import written
+
 # Queries searched side by side; bounds the memory of a step.
 _QUERY_BLOCK = 256
 
@@ -155,54 +158,77 @@ def usable(vectors: DataFrame, id: str = "vec_id", embedding: str = "embedding")
     )
 
 
+def _query_blocks(asked: DataFrame, block_bytes: int) -> Iterator[pd.DataFrame]:
+    """Distinct queries in blocks of about ``block_bytes``."""
+    size = asked.agg(F.sum(F.size("vector") * 4 + 8)).first()[0] or 0
+    blocks = 1 + size // block_bytes
+    for number in range(blocks if size else 0):
+        yield asked.filter(F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)) == number).distinct().toArrow().to_pandas()
+
+
+def _search_shards(queries: pd.DataFrame, k: int, beam: int):
+    """The ``k`` nearest vectors of each shard for each query."""
+    asked = {length: part for length, part in queries.groupby(queries["vector"].str.len())}
+
+    def search(length: int, held: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if length in asked:
+            whole, own = pd.concat(held), asked[length]
+            shard = _Shard(whole["id"].to_numpy(), np.stack(whole["vector"]), k, beam)
+            for at in range(0, len(own), _QUERY_BLOCK):
+                block = own.iloc[at : at + _QUERY_BLOCK]
+                yield shard.nearest(block["id"].to_numpy(), np.stack(block["vector"]))
+
+    def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, of = [], None
+        for frame in frames:
+            for key, part in frame.groupby(["shard", "length"], sort=False):
+                if key != of and held:
+                    yield from search(of[1], held)
+                    held = []
+                of = key
+                held.append(part[["id", "vector"]])
+        if held:
+            yield from search(of[1], held)
+
+    return visit
+
+
 def nearest(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
     id: str = "vec_id",
     embedding: str = "embedding",
-    shard_rows: int = 8192,
+    shard_rows: int = 1 << 13,
+    most_rows: int = 1 << 18,
     beam: int = 96,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` rows of largest inner product found per query.
 
     A row is no neighbour of its own id.  Ties go to the lesser id, equal
     vectors included.  Scores are summed in double precision on the vectors as
     given.  Null, zero and non-finite vectors take no part, and vectors are
-    compared only with those of the same length.  ``shard_rows`` bounds what a
-    task holds; a wider ``beam`` finds more and takes longer.
+    compared only with those of the same length.  A wider ``beam`` finds more and
+    takes longer.
+
+    There is a shard for each core, or fewer if that leaves them under
+    ``shard_rows``, so more vectors make larger shards and not more visits.  Only
+    beyond ``most_rows`` does their number grow, as a task holds a whole shard.
+    Queries are sent to all shards in blocks of ``block_bytes``.  Each block grows
+    the graphs again, which costs no more than searching them for so many queries.
     """
     base = usable(vectors, id, embedding).withColumn("length", F.size("vector"))
-    asked = usable(queries, id, embedding).withColumn("length", F.size("vector"))
-    shards = 1 + base.count() // shard_rows
-    dealt = base.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).withColumn("asks", F.lit(False))
-    visits = asked.withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")))
-    rows = dealt.unionByName(visits.withColumn("asks", F.lit(True)))
-
-    def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each shard's vectors come first, then its queries in blocks."""
-        held, of, shard = [], None, None
-        for frame in frames:
-            for key, part in frame.groupby(["shard", "length"], sort=False):
-                if key != of:
-                    held, of, shard = [], key, None
-                own = part[~part["asks"]]
-                if len(own):
-                    held.append(own[["id", "vector"]])
-                asks = part[part["asks"]]
-                if len(asks) and held:
-                    if shard is None:
-                        whole = pd.concat(held)
-                        shard = _Shard(whole["id"].to_numpy(), np.stack(whole["vector"]), k, beam)
-                    for at in range(0, len(asks), _QUERY_BLOCK):
-                        block = asks.iloc[at : at + _QUERY_BLOCK]
-                        yield shard.nearest(block["id"].to_numpy(), np.stack(block["vector"]))
-
-    found = (
-        rows.repartitionByRange(shards, "shard")
-        .sortWithinPartitions("shard", "length", "asks")
-        .mapInPandas(visit, "query_id long, vec_id long, score double")
-    )
+    n, cores = base.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = min(1 + n // shard_rows, max(cores, 1 + n // most_rows))
+    dealt = base.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)))
+    dealt = dealt.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "length")
+    result = "query_id long, vec_id long, score double"
+    found = [
+        written(dealt.mapInPandas(_search_shards(block, k, beam), result), "near")
+        for block in _query_blocks(usable(queries, id, embedding), block_bytes)
+    ]
+    found = reduce(DataFrame.unionByName, found, vectors.sparkSession.createDataFrame([], result))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

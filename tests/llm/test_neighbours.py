@@ -23,6 +23,16 @@ def test_recall_and_exact_scores(spark):
     assert hits / (75 * 20) >= 0.9
 
 
+def test_blocks_of_queries_find_the_same(spark):
+    rng = np.random.default_rng(4)
+    rows = frame(spark, [(i, rng.normal(size=8 + 4 * (i % 3 == 0)).tolist(), 0) for i in range(400)])
+    asked = rows.filter("vec_id % 20 = 0")
+    once = neighbours.nearest(rows, asked, k=5, shard_rows=150)
+    blocks = neighbours.nearest(rows, asked.union(asked), k=5, shard_rows=150, block_bytes=300)
+    assert once.count() == 100
+    assert sorted(once.collect()) == sorted(blocks.collect())
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     same = [1.0, 0.0]
     rows = frame(spark, [(i, same, 0) for i in range(40)] + [(50, [2.0, 0.0], 0), (60, None, 0), (61, [0.0, 0.0], 0), (62, [1.0, None], 0), (63, [float("nan"), 1.0], 0), (64, [float("inf"), 1.0], 0), (65, [], 0), (66, [1.0], 0)])
