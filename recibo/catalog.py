@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from recibo import schemas, session
 from recibo.operators import (
-    categorize, cells, cleaning, extract, forecast, identity, landing_audit, linkage, merge, model, pack_sizes, price_history, quality, receipt_checks, reports, spend, stores,
+    categorize, cells, cleaning, extract, forecast, identity, landing_audit, linkage, merge, model, pack_sizes, price_history, price_level, quality, receipt_checks, reports, spend, stores,
 )
 from recibo.plans import incremental, jobs, layers, load, quality_report, summaries
 from recibo.plans import refresh as full_refresh
@@ -68,6 +68,12 @@ def price_trend_by_product(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_trend_by_product(rows)
 
 
+def store_price_level(spark: SparkSession, root: str) -> DataFrame:
+    """How expensive each store is overall, allowing for the products bought there."""
+    session.ensure_checkpoint_dir(spark)
+    return price_level.store_price_level(_purchase_prices(spark, root, price_level.PRICE_LEVEL_COLUMNS))
+
+
 def cheapest_market_per_product(spark: SparkSession, root: str) -> DataFrame:
     """Store names where each product's lowest price was paid."""
     return reports.cheapest_market_per_product(price_by_market(spark, root))
