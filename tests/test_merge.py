@@ -23,6 +23,13 @@ def test_merge_upsert_null_keys_and_repeats(spark):
                           ("3", "s3b", "y"), (None, "sn", "y")], key=str)
 
 
+def test_merge_into_a_missing_table_needs_no_join(spark, scratch):
+    target = scan_table(spark, f"{scratch}/missing", StructType().add("k", "string"))
+    merged = merge.merge_upsert(target, spark.range(9).select(F.col("id").cast("string").alias("k")), ["k"])
+    assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.count() == 9
+
+
 def test_upsert_columns_overwrites_only_listed(spark):
     target = spark.createDataFrame([("1", "t1", "x"), ("2", "t2", "x")], T)
     batch = spark.createDataFrame([("2", "s2", None), ("3", "s3", "y")], T)
