@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StructType
 
+from recibo.operators.joins import bounded_broadcast
+
 
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is not in the batch, plus every batch row.
@@ -26,8 +28,7 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     Repeated keys within the batch are all inserted (callers de-duplicate
     first).  A null key never matches, so such rows are kept on both sides.
     """
-    batch_keys = batch.select(*keys).distinct()
-    kept = target.join(batch_keys, list(keys), "left_anti")
+    kept = target.join(bounded_broadcast(batch.select(*keys)), list(keys), "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 

@@ -30,6 +30,14 @@ def test_merge_into_a_missing_table_needs_no_join(spark, scratch):
     assert merged.count() == 9
 
 
+def test_merge_sends_only_a_bounded_number_of_keys_to_every_executor(spark):
+    target = spark.range(10).select(F.col("id").cast("string").alias("k"))
+    for rows, join in ((1_000, "BroadcastHashJoin"), (250_000, "SortMergeJoin")):
+        merged = merge.merge_upsert(target, spark.range(5, rows).select(F.col("id").cast("string").alias("k")), ["k"])
+        assert join in merged._jdf.queryExecution().executedPlan().toString()
+        assert merged.count() == rows
+
+
 def test_upsert_columns_overwrites_only_listed(spark):
     target = spark.createDataFrame([("1", "t1", "x"), ("2", "t2", "x")], T)
     batch = spark.createDataFrame([("2", "s2", None), ("3", "s3", "y")], T)
