@@ -16,6 +16,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recibo.operators.joins import bounded_broadcast
+
 # Primary key of each trusted table.
 PRIMARY_KEYS = {"market": "cnpj", "nfe_information": "chave_de_acesso", "products": "uid", "shopping": "uid"}
 # (table, column, required length in characters); nulls pass.
@@ -69,10 +71,20 @@ def check_lengths(tables: dict[str, DataFrame], rules=LENGTH_RULES) -> DataFrame
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Distinct non-null child values with no parent, and their row counts."""
     values = child.filter(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias("n_rows"))
-    parents = parent.select(F.col(parent_col).alias(child_col)).distinct()
+    parents = bounded_broadcast(parent.select(F.col(parent_col).alias(child_col)))
     return values.join(parents, child_col, "left_anti")
 
 
+def flag_orphans(rows: DataFrame, column: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """Adds ``flag``: whether ``column`` has a value that ``parent`` lacks.
+
+    Only the distinct values meet the parents; the missing ones, few as a
+    rule, are then sent to the rows, which stay where they are.
+    """
+    missing = orphans(rows, column, parent, key).select(column, F.lit(True).alias(flag)).checkpoint(eager=True)
+    return rows.join(bounded_broadcast(missing), column, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
 def check_foreign_keys(tables: dict[str, DataFrame], rules=FOREIGN_KEYS) -> DataFrame:
     """Child values without a parent: ``rule, value, n_rows``."""
     found = [
@@ -95,10 +107,9 @@ def flag_violations(rows: DataFrame, name: str, tables: dict[str, DataFrame]) ->
     missing = []
     for rule, child, column, parent, key in FOREIGN_KEYS:
         if child == name:
-            values = orphans(rows, column, tables[parent], key).select(column, F.lit(True).alias(f"_{rule}"))
-            rows = rows.join(values, column, "left")
+            rows = flag_orphans(rows, column, tables[parent], key, f"_{rule}")
             missing.append(f"_{rule}")
-    orphaned = reduce(or_, [F.col(m).isNotNull() for m in missing], F.lit(False))
+    orphaned = reduce(or_, [F.col(m) for m in missing], F.lit(False))
     return rows.withColumns({"tamanho_invalido": reduce(or_, wrong, F.lit(False)), "sem_referencia": orphaned}).drop(*missing)
 
 

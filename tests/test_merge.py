@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recibo import catalog, schemas
-from recibo.operators import merge, reports
+from recibo.operators import merge, quality, reports
 from recibo.plans import incremental, layers, load
 from recibo.plans.incremental import MarkStore
 from recibo.sources.tables import read_dataset_table, replace_table, scan_table, table_name
@@ -114,6 +114,23 @@ def test_orphan_lines_wait_for_their_header(spark, small, scratch):
     assert served + still == distinct and still < pending
 
 
+@pytest.fixture
+def nothing_looks_small(spark):
+    """Spark broadcasts only what it is told to, as with tables of any size."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rule_breaks_are_flagged_without_moving_the_lines(spark, small, nothing_looks_small):
+    tables = {n: read_dataset_table(spark, small, n) for n in ("market", "nfe_information", "products", "shopping")}
+    flagged = quality.flag_violations(tables["shopping"], "shopping", tables)
+    assert "Exchange hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+    listed = quality.check_foreign_keys(tables).filter("rule != 'header_store'").agg(F.max("n_rows"), F.sum("n_rows")).first()
+    assert listed[0] <= flagged.filter("sem_referencia").count() <= listed[1]
+
+
 def test_strict_load_refuses_orphans(spark, small, scratch):
     import pytest
 
