@@ -80,16 +80,12 @@ class ServingPaths:
 
 def _with_parent_flags(rows: DataFrame, spark: SparkSession, spec: ServingTable, paths: ServingPaths) -> DataFrame:
     """Adds ``_orphan``: a non-null parent column without a served parent."""
-    orphan = F.lit(False)
-    for i, (col, parent, parent_key) in enumerate(spec.parents):
-        table = LOAD_BY_NAME[parent]
-        served = (
-            scan_table(spark, paths.table(parent), table.serving_schema, [parent_key])
-            .select(F.col(parent_key).alias(col)).withColumn(f"_p{i}", F.lit(True))
-        )
-        rows = rows.join(served, col, "left")
-        orphan = orphan | (F.col(col).isNotNull() & F.col(f"_p{i}").isNull())
-    return rows.withColumn("_orphan", orphan).drop(*[f"_p{i}" for i in range(len(spec.parents))])
+    columns, orphan = rows.columns, F.lit(False)
+    for i, (column, parent, key) in enumerate(spec.parents):
+        served = scan_table(spark, paths.table(parent), LOAD_BY_NAME[parent].serving_schema, [key])
+        rows = quality.flag_orphans(rows, column, served, key, f"_p{i}")
+        orphan = orphan | F.col(f"_p{i}")
+    return rows.select(*columns, orphan.alias("_orphan"))
 
 
 def _upsert_serving(spark: SparkSession, rows: DataFrame, spec: ServingTable, path: str) -> None:
@@ -158,17 +154,14 @@ def load_table(
         new_rows = new_rows.withColumn("_read", F.lit(True))
         pending = None if pending is None else pending.withColumn("_read", F.lit(False))
     batch = new_rows if pending is None else new_rows.unionByName(pending)
-    # One row per key: copies collapse, and a newer trusted row wins over an
-    # older one still pending from an earlier load.
-    batch = dedup_by_key(batch, [spec.key], ["updated_at"])
     if batch.isEmpty():
         return {"loaded": 0, **counts}
-
-    checked = conform(batch, StructType([*spec.serving_schema.fields, *read]))
-    if spec.parents:
-        checked = _with_parent_flags(checked, spark, spec, paths)
-    else:
-        checked = checked.withColumn("_orphan", F.lit(False))
+    # One row per key: copies collapse, and a newer trusted row wins over an
+    # older one still pending from an earlier load.
+    batch = dedup_by_key(_with_parent_flags(batch, spark, spec, paths), [spec.key], ["updated_at"])
+    # Pending rows are kept in trusted form so the next load conforms them again.
+    batch = batch.withColumn("_pending", F.when(F.col("_orphan"), F.struct(*spec.trusted_schema.fieldNames())))
+    checked = conform(batch, StructType([*spec.serving_schema.fields, *read, batch.schema["_orphan"], batch.schema["_pending"]]))
     if read:
         checked = checked.observe(own, F.count_if(F.col("_read") & F.col(spec.key).isNotNull()).alias("keys")).drop("_read")
     # Materialised once: it feeds the upsert, the pending set and the violations.
@@ -182,14 +175,10 @@ def load_table(
     _upsert_serving(spark, loadable, spec, paths.table(spec.name))
 
     if spec.parents:
-        set_aside = checked.filter(F.col("fits") & F.col("_orphan")).select(*spec.trusted_schema.fieldNames())
-        # Pending rows are kept in trusted form so the next load conforms them again.
-        replace_table(
-            batch.join(set_aside.select(spec.key), spec.key, "left_semi").select(*spec.trusted_schema.fieldNames()),
-            pending_path,
-        )
+        set_aside = checked.filter(F.col("fits") & F.col("_orphan") & F.col(spec.key).isNotNull())
+        replace_table(set_aside.select("_pending.*"), pending_path)
     # A load that stopped before its mark moved on is run again over the same rows.
-    append_new(checked.filter(~F.col("fits")).drop("_orphan"), paths.violations(spec.name), [spec.key, "updated_at"])
+    append_new(checked.filter(~F.col("fits")).drop("_orphan", "_pending"), paths.violations(spec.name), [spec.key, "updated_at"])
     if upto is not None:
         marks.set(consumer, upto)
     return {"loaded": loadable.count(), **counts}

@@ -131,6 +131,15 @@ def test_rule_breaks_are_flagged_without_moving_the_lines(spark, small, nothing_
     assert listed[0] <= flagged.filter("sem_referencia").count() <= listed[1]
 
 
+def test_load_looks_up_parents_without_moving_the_lines(spark, small, scratch, nothing_looks_small):
+    paths = load.ServingPaths(scratch)
+    tables = {n: read_dataset_table(spark, small, n) for n in ("market", "nfe_information", "products", "shopping")}
+    load.load_all(spark, tables, paths, ["market", "nfe_information", "products"])
+    flagged = load._with_parent_flags(tables["shopping"], spark, load.SHOPPING, paths)
+    assert "Exchange hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert flagged.columns == [*tables["shopping"].columns, "_orphan"]
+
+
 def test_strict_load_refuses_orphans(spark, small, scratch):
     import pytest
 
