@@ -1,10 +1,12 @@
+import gc
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from recibo.llm.collocations import association, find_phrases
+from recibo.llm.collocations import _blocks, association, find_phrases
 
 
 def plain_phrases(docs, top=2000, least=10):
@@ -65,3 +67,18 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, l, r = 10**12 + 7, 3 * 10**12 + 1, 10**12 + 9
     row = spark.range(1).select(association(F.lit(a), F.lit(l), F.lit(r))).first()
     assert row[0] == 10**6 * a * a // (l * r)
+
+
+def test_counted_words_are_freed_without_the_garbage_collector():
+    texts = pa.record_batch([pa.array(["en"] * 4), pa.array([b"a b " * 150_000] * 4)], ["lang", "text"])
+    gc.collect()
+    gc.disable()
+    try:
+        assert sum(len(block["en"]) for _, block in _blocks(iter([texts]))) == 4 * 300_001
+        gc.set_debug(gc.DEBUG_SAVEALL)
+        gc.collect()
+        assert not [x for x in gc.garbage if isinstance(x, defaultdict)]
+    finally:
+        gc.set_debug(0)
+        gc.garbage.clear()
+        gc.enable()
