@@ -43,6 +43,11 @@ def split_description(cell: Column) -> Column:
     return F.upper(utrim(F.translate(head, ",", " ")))
 
 
+def has_code(cell: Column) -> Column:
+    """Whether an item's first cell has the code marker, so that :func:`split_code` gives a code."""
+    return F.instr(F.translate(cell, DESCRIPTION_QUOTES, ""), CODE_MARKER) > 0
+
+
 def split_code(cell: Column, trim: bool = True) -> Column:
     """Store product code of an item's first cell; null without the marker.
 

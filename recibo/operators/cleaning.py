@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
@@ -50,7 +50,6 @@ HEADER_LABELS = {
 }
 HEADER_COLUMNS = tuple(HEADER_LABELS.values())
 AMOUNT_COLUMNS = ("valor_total", "base_de_calculo_icms", "valor_icms")
-ITEM_FIELDS = ("descricao", "codigo", "quantidade", "unidade", "valor_unitario")
 ITEM_CELLS = ("cell_0", "cell_1", "cell_2", "cell_3")
 
 
@@ -99,16 +98,23 @@ def parsed_items(rows: DataFrame, trim_code: bool = True) -> DataFrame:
     )
 
 
-def _all_present(cols: Sequence[str]):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+def _item_is_valid() -> Column:
+    """Whether a raw row's five parsed item fields are all present.
+
+    The texts are present when their cells are, and the code when its marker is,
+    so nothing but the two numbers is parsed to tell.
+    """
+    return (
+        F.col("cell_2").isNotNull()
+        & F.coalesce(parsing.has_code(F.col("cell_0")), F.lit(False))
+        & parsing.parse_quantity(F.col("cell_1")).isNotNull()
+        & parsing.parse_item_price(F.col("cell_3")).isNotNull()
+    )
 
 
 def valid_items(rows: DataFrame, trim_code: bool = True) -> DataFrame:
     """Lines whose five parsed fields are all present (empty strings pass)."""
-    return parsed_items(rows, trim_code).filter(_all_present(ITEM_FIELDS))
+    return parsed_items(rows.filter(_item_is_valid()), trim_code)
 
 
 def filter_valid_items(raw: DataFrame) -> DataFrame:
@@ -179,21 +185,6 @@ def file_facts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _item_is_valid(trim_code: bool = True):
-    """Whether a raw row's five parsed item fields are all present."""
-    fields = [
-        parsing.split_description(F.col("cell_0")),
-        parsing.split_code(F.col("cell_0"), trim=trim_code),
-        parsing.parse_quantity(F.col("cell_1")),
-        parsing.parse_unit(F.col("cell_2")),
-        parsing.parse_item_price(F.col("cell_3")),
-    ]
-    cond = F.lit(True)
-    for f in fields:
-        cond = cond & f.isNotNull()
-    return cond
-
-
 def filter_valid_files(raw: DataFrame) -> DataFrame:
     """Candidate receipt files at their latest landing: accepted, or the
     first failing reason."""
@@ -259,7 +250,9 @@ def clean_items(
     lists files already cleaned, which are skipped; rejected files are not
     recorded there, so they are retried on the next run.
     """
-    return items_of(candidate_rows(raw, done_files), batch_time, trim_code)
+    # Materialised once: the lines, their numbers and the rejects all read them.
+    rows = candidate_rows(raw, done_files).checkpoint(eager=True)
+    return items_of(rows, batch_time, trim_code, file_verdicts(rows).checkpoint(eager=True))
 
 
 def pivot_header(rows: DataFrame) -> DataFrame:

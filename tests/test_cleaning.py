@@ -1,5 +1,6 @@
 """Cleaning landed raw files, checked against plain-Python statements of the rules."""
 
+import itertools
 from datetime import datetime
 
 import pytest
@@ -152,3 +153,24 @@ def test_numbering_across_chunks(spark):
         for i, p in enumerate(sorted(p for gg, p in rows if gg == g)):
             want[(g, p)] = i
     assert {(r["g"], r["pos"]): r["i"] for r in got.collect()} == want
+
+
+def test_a_line_is_kept_exactly_when_all_its_fields_parse(spark):
+    # Cells made up for the test.
+    cells = [
+        [None, "", "ARROZ", "ARROZ (Código: 1)", '"ARROZ" ("Código: 1)', "(Código:", "ARROZ (codigo: 1)"],
+        [None, "", "Qtde: 1.5", "Qtde.: 2", "1.2.3", "Qtde: ."],
+        [None, "", "UN: un", "un"],
+        [None, "", "R$ 1,50", "1,5,0", "R$ ,", "9" * 400],
+    ]
+    rows = [("f", i, *c) for i, c in enumerate(itertools.product(*cells))]
+    df = spark.createDataFrame(rows, "source_file string, row_pos long, cell_0 string, cell_1 string, cell_2 string, cell_3 string")
+    parsed = cleaning.parsed_items(df).collect()
+    want = sorted(map(str, (r for r in parsed if None not in tuple(r))))
+    assert sorted(map(str, cleaning.valid_items(df).collect())) == want
+    assert 0 < len(want) < len(rows)
+
+
+def test_lines_and_rejects_do_not_seek_the_latest_landing_again(raw):
+    for df in cleaning.clean_items(raw[1], B):
+        assert "max(landed_at" not in df._jdf.queryExecution().optimizedPlan().toString()
