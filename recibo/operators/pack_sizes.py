Group lines once for prices per measure and their ranks

Symptom: price_per_measure shuffles several times what it reads.
Evidence: the ranks left out products without a type, so their half of the plan was no longer equal to the other; Spark scanned, de-duplicated, joined and grouped all lines twice.
Fix: ranks are made from the same grouped rows and joined null-safe; products without a type or price still get no rank.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1072 -> 592 s, shuffle 5.33 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.58 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 371 -> 371 MB; at 6 GB of input CPU 4366 -> 2482 s, shuffle 32.58 -> 18.03 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 3.50 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 856 -> 619 s, shuffle 5.05 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.58 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -6,6 +6,9 @@ packs the size stands in the description: ``ARROZ 5KG``, ``SUCO UVA 1,5 L``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +46,15 @@ def price_per_measure(purchases: DataFrame) -> DataFrame:
         (-latest["minus_price"]).cast("decimal(16,2)").alias("preco_medida")
     )
     # Ranks come from one row per price, so a type with very many products stays small.
-    prices = rows.filter("tipo_produto IS NOT NULL").groupBy(*_GROUP, "preco_medida").agg(F.count(F.lit(1)).alias("n"))
+    ranked_by = [*_GROUP, "preco_medida"]
+    prices = rows.groupBy(*ranked_by).agg(F.count(F.lit(1)).alias("n"))
     lower = F.sum("n").over(Window.partitionBy(*_GROUP).orderBy("preco_medida").rowsBetween(Window.unboundedPreceding, -1))
-    ranks = prices.select(*_GROUP, "preco_medida", (F.coalesce(lower, F.lit(0)) + 1).alias("posicao"))
-    return rows.join(ranks, [*_GROUP, "preco_medida"], "left").select(
-        "tipo_produto", "medida", "descricao", "mercado", "preco_medida", "posicao"
+    ranks = prices.select(*[F.col(c).alias(f"_{c}") for c in ranked_by], (F.coalesce(lower, F.lit(0)) + 1).alias("posicao"))
+    # Nulls match too: leaving them out on one side would make Spark compute the rows once for each side.
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ranked_by])
+    has_rank = F.col("tipo_produto").isNotNull() & F.col("preco_medida").isNotNull()
+    return rows.join(ranks, same, "left").select(
+        "tipo_produto", "medida", "descricao", "mercado", "preco_medida", F.when(has_rank, F.col("posicao")).alias("posicao")
     )
 
 

@@ -37,6 +37,12 @@ def test_reports_read_only_needed_columns(spark, small):
     assert "product_uid" not in text
 
 
+def test_prices_per_measure_and_their_ranks_share_the_grouped_lines(spark, small):
+    plan = catalog.price_per_measure(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    # A filter that only the ranks need would keep Spark from reusing what it grouped.
+    assert not [line for line in plan.splitlines() if "Filter" in line and ("tipo_produto" in line or "preco_medida" in line)]
+
+
 def test_windows_are_partitioned(spark, small):
     for name in ("cheapest_market_per_product", "index_items", "clean_items"):
         text = plan_text(getattr(catalog, name)(spark, small))

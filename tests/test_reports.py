@@ -185,3 +185,15 @@ def test_savings_per_receipt(spark):
     market = spark.createDataFrame([("a", "A", "SP"), ("b", "B", "SP")], "cnpj string, nome string, uf string")
     got = {r[0]: tuple(map(float, r[1:])) for r in reports.savings_per_receipt(shopping, products, headers, market).collect()}
     assert got == {"r1": (2, 10.0, 10.0, 0.0), "r2": (1, 2.5, 2.5, 0.0), "r3": (1, 5.0, 5.0, 0.0)}
+
+
+def test_measure_ranks_leave_out_products_without_type_or_price(spark):
+    day = datetime(2024, 1, 1)
+    lines = [("ARROZ", 3.0), ("ARROZ", 5.0), ("ARROZ", 5.0), ("ARROZ", 7.0), ("ARROZ", None), (None, 1.0), (None, None)]
+    rows = spark.createDataFrame(
+        [(day, "LOJA", f"{name} 1KG", kind, "UN", price) for name, (kind, price) in zip("ABCDEFG", lines)],
+        "reference_date timestamp_ntz, mercado string, descricao string, tipo_produto string, unidade string, valor_unitario double",
+    ).withColumn("valor_unitario", F.col("valor_unitario").cast("decimal(10,2)"))
+    got = {r["descricao"][0]: r["posicao"] for r in pack_sizes.price_per_measure(rows).collect()}
+    # A product without a price stands before those with one.
+    assert got == {"A": 2, "B": 3, "C": 3, "D": 5, "E": None, "F": None, "G": None}
