Spread the prices of products without a type over tasks

Symptom: in price_per_measure, one task got a large share of the prices to rank.
Evidence: since the ranks share the grouped lines, products without a type pass through the ranking as one group, though they get no rank; on an input with many partitions its task read 4,829 of 14,974 rows.
Fix: where there is no type, each price is a group of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1072 -> 592 s, shuffle 5.33 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.58 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 371 -> 371 MB; at 6 GB of input CPU 4366 -> 2482 s, shuffle 32.58 -> 18.03 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 3.50 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 856 -> 619 s, shuffle 5.05 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.58 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -48,7 +48,9 @@ def price_per_measure(purchases: DataFrame) -> DataFrame:
     # Ranks come from one row per price, so a type with very many products stays small.
     ranked_by = [*_GROUP, "preco_medida"]
     prices = rows.groupBy(*ranked_by).agg(F.count(F.lit(1)).alias("n"))
-    lower = F.sum("n").over(Window.partitionBy(*_GROUP).orderBy("preco_medida").rowsBetween(Window.unboundedPreceding, -1))
+    # Products without a type get no rank, so their prices need not meet in one task.
+    apart = F.when(F.col("tipo_produto").isNull(), F.col("preco_medida"))
+    lower = F.sum("n").over(Window.partitionBy(*_GROUP, apart).orderBy("preco_medida").rowsBetween(Window.unboundedPreceding, -1))
     ranks = prices.select(*[F.col(c).alias(f"_{c}") for c in ranked_by], (F.coalesce(lower, F.lit(0)) + 1).alias("posicao"))
     # Nulls match too: leaving them out on one side would make Spark compute the rows once for each side.
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ranked_by])

@@ -43,6 +43,12 @@ def test_prices_per_measure_and_their_ranks_share_the_grouped_lines(spark, small
     assert not [line for line in plan.splitlines() if "Filter" in line and ("tipo_produto" in line or "preco_medida" in line)]
 
 
+def test_prices_of_products_without_a_type_do_not_meet_in_one_window(spark, small):
+    plan = catalog.price_per_measure(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    keys = plan.split("windowspecdefinition(")[1].split(" ASC")[0].split(", ")
+    assert len(keys) == 4  # type, measure, the price where there is no type; then the order
+
+
 def test_windows_are_partitioned(spark, small):
     for name in ("cheapest_market_per_product", "index_items", "clean_items"):
         text = plan_text(getattr(catalog, name)(spark, small))
